@@ -25,7 +25,6 @@ Reports:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from classgrid.operators.aggregates import (
     band_shares,
@@ -248,7 +247,3 @@ def yearly_size_report_zero_lowest(spark: SparkSession, data_dir: str) -> DataFr
 def run_yearly_size_report(spark: SparkSession, input_path: str, output_path: str, zero: str = "top") -> None:
     """Text exports in ``input_path`` to the yearly report folder ``output_path``."""
     write_report(build_yearly_size(read_text_lines(spark, input_path), zero), output_path, "yearly")
-
-
-def with_pct_long(df: DataFrame) -> DataFrame:
-    return df.withColumn("pct", F.col("pct").cast("bigint"))
