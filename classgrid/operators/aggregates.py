@@ -69,17 +69,25 @@ def percent_of_group(df: DataFrame, by: tuple[str, ...], count_col: str = "n_lin
     )
 
 
-def band_shares(df: DataFrame, by: tuple[str, ...], labels: tuple[str, ...] = BAND_LABELS) -> DataFrame:
+def band_shares(
+    df: DataFrame,
+    by: tuple[str, ...],
+    labels: tuple[str, ...] = BAND_LABELS,
+    weight: str | None = None,
+) -> DataFrame:
     """Per group and band: ``n_lines`` and ``pct = n_lines * 100 div group total``.
 
     The band set is fixed, so one aggregation per group counts every band at
     once and the shares need no second shuffle or window: the plan has a
     single exchange, after map-side partial counts. Output rows stay
     partitioned by ``by``, so a later grouping on ``by`` plus other columns
-    adds no exchange either.
+    adds no exchange either. ``weight`` names a column of pre-aggregated line
+    counts; without it every row counts once.
     """
-    counts = [F.count_if(F.col("band") == b).alias(f"_n{i}") for i, b in enumerate(labels)]
-    wide = df.groupBy(*by).agg(F.count("band").alias("_total"), *counts)
+    w = F.lit(1) if weight is None else F.col(weight)
+    band = F.col("band")
+    counts = [F.sum(F.when(band == b, w).otherwise(0)).cast("bigint").alias(f"_n{i}") for i, b in enumerate(labels)]
+    wide = df.groupBy(*by).agg(F.sum(F.when(band.isNotNull(), w).otherwise(0)).alias("_total"), *counts)
     per_band = F.array(
         *[F.struct(F.lit(b).alias("band"), F.col(f"_n{i}").alias("n_lines")) for i, b in enumerate(labels)]
     )
@@ -103,7 +111,12 @@ def room_utilization(lines: DataFrame, min_lines: int = 10) -> DataFrame:
         F.sum("enrolled").cast("bigint").alias("enrolled_sum"),
         F.max("enrolled").alias("enrolled_peak"),
     )
-    return agg.where(F.col("n_lines") >= min_lines).withColumn(
+    return utilization_of(agg, min_lines)
+
+
+def utilization_of(rooms: DataFrame, min_lines: int = 10) -> DataFrame:
+    """Adds ``utilization`` to per-room ``n_lines, enrolled_sum, enrolled_peak`` rows with enough lines."""
+    return rooms.where(F.col("n_lines") >= min_lines).withColumn(
         "utilization",
         F.expr("enrolled_sum * 100 div (greatest(enrolled_peak, 1) * n_lines)"),
     )

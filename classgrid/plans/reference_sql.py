@@ -285,3 +285,23 @@ ENROLLMENT_TOTALS_BY_TERM_SQL = f"""{_LATEST}
 SELECT l.semester_id, t.season, t.year, count(*) AS sections, CAST(sum(l.enrolled) AS BIGINT) AS enrolled_total,
        sum(l.enrolled) / count(*) AS enrolled_mean
 FROM latest l JOIN terms t ON l.semester_id = t.semester_id GROUP BY l.semester_id, t.season, t.year"""
+
+
+def _line(key: str, value: str) -> str:
+    return f"{key} || chr(9) || {value}"
+
+
+_SUMMARY_TEXT = "printf('%04d', min_value) || '{sep}' || min_label || '{sep}' || printf('%04d', max_value) || '{sep}' || max_label || '{sep}' || printf('%04d', avg_value)"
+
+REPORT_TEXT_LINES_SQL = f"""WITH daily AS ({DAILY_ROOM_USAGE_REPORT_SQL}),
+seasonal AS ({SEASONAL_SLOT_REPORT_SQL}),
+hall AS ({HALL_UTILIZATION_REPORT_SQL}),
+department AS ({DEPARTMENT_SIZE_REPORT_SQL}),
+yearly AS ({YEARLY_SIZE_REPORT_SQL})
+SELECT 'daily_room_usage_report' AS report, {_line("semester || '~' || day", _SUMMARY_TEXT.format(sep='~'))} AS line FROM daily
+UNION ALL SELECT 'seasonal_slot_report', {_line('season', _SUMMARY_TEXT.format(sep='~'))} FROM seasonal
+UNION ALL SELECT 'hall_utilization_report', {_line('hall', _SUMMARY_TEXT.format(sep='_'))} FROM hall
+UNION ALL SELECT 'department_size_report', {_line("department || '~' || printf('%03d', pct)", 'band')} FROM department
+UNION ALL SELECT 'yearly_size_report', {_line("year || '~' || band", "printf('%03d', pct)")} FROM yearly"""
+
+READ_YEARLY_SIZE_REPORT_TEXT_SQL = YEARLY_SIZE_REPORT_SQL
