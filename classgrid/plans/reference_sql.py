@@ -305,3 +305,10 @@ UNION ALL SELECT 'department_size_report', {_line("department || '~' || printf('
 UNION ALL SELECT 'yearly_size_report', {_line("year || '~' || band", "printf('%03d', pct)")} FROM yearly"""
 
 READ_YEARLY_SIZE_REPORT_TEXT_SQL = YEARLY_SIZE_REPORT_SQL
+
+TERM_LINE_COUNTS_SQL = f"""WITH {_SCHED}, kept AS (
+  SELECT semester_id, CAST(timezone('UTC', arrived_at) AS DATE) AS arrived_on FROM sched WHERE {S.accepted(P5)}
+)
+SELECT k.semester_id, count(*) FILTER (WHERE k.arrived_on <= t.ends_on) AS n_on_time,
+       count(*) FILTER (WHERE k.arrived_on > t.ends_on) AS n_late
+FROM kept k JOIN terms t ON k.semester_id = t.semester_id GROUP BY k.semester_id"""
