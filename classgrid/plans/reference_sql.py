@@ -312,3 +312,17 @@ TERM_LINE_COUNTS_SQL = f"""WITH {_SCHED}, kept AS (
 SELECT k.semester_id, count(*) FILTER (WHERE k.arrived_on <= t.ends_on) AS n_on_time,
        count(*) FILTER (WHERE k.arrived_on > t.ends_on) AS n_late
 FROM kept k JOIN terms t ON k.semester_id = t.semester_id GROUP BY k.semester_id"""
+
+CROSS_LISTED_GROUPS_SQL = f"""WITH RECURSIVE {_SCHED}, {_sections(P1)},
+pairs AS (SELECT DISTINCT semester, location, days, time_slot, course_name FROM sec),
+links AS (
+  SELECT DISTINCT a.course_name AS x, b.course_name AS y
+  FROM pairs a JOIN pairs b USING (semester, location, days, time_slot) WHERE a.course_name <> b.course_name
+),
+reach(node, label) AS (
+  SELECT DISTINCT x, x FROM links
+  UNION
+  SELECT l.y, r.label FROM reach r JOIN links l ON r.node = l.x
+),
+groups AS (SELECT node AS course_name, min(label) AS group_id FROM reach GROUP BY node)
+SELECT course_name, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""
