@@ -43,7 +43,6 @@ _SUMMARY_WIDTHS = {"min_value": 4, "max_value": 4, "avg_value": 4}
 LAYOUTS = {
     "daily": ReportLayout(("semester", "day"), "~", _SUMMARY, "~", _SUMMARY_WIDTHS),
     "seasonal": ReportLayout(("season",), "~", _SUMMARY, "~", _SUMMARY_WIDTHS),
-    "semester_slots": ReportLayout(("semester",), "~", _SUMMARY, "~", _SUMMARY_WIDTHS),
     "hall": ReportLayout(("hall",), "~", _SUMMARY, "_", _SUMMARY_WIDTHS),
     "department": ReportLayout(("department", "pct"), "~", ("band",), "~", {"pct": 3}),
     "yearly": ReportLayout(("year", "band"), "~", ("pct",), "~", {"pct": 3}),

@@ -249,10 +249,10 @@ def refresh_daily_room_usage_report(
 
 
 def daily_report_from_usage(spark: SparkSession, usage_path: str, avg_over: str = "distinct") -> DataFrame:
-    usage = spark.read.schema("semester string, day string, location string, meetings bigint").parquet(usage_path)
+    usage = read_partitioned(spark, usage_path, "semester string, day string, location string, meetings bigint")
     return extremes_summary(usage, ("semester", "day"), "meetings", "location", avg_over)
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table a streaming job maintains."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a table a streaming job maintains, columns in the schema's order."""
+    return read_partitioned(spark, path, schema)
