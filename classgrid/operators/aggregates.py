@@ -27,14 +27,19 @@ def distinct_sections(lines: DataFrame, keys: tuple[str, ...] = SECTION_KEYS) ->
     return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def _meeting_count(days: DataFrame):
+    # (section, day, n) rows carry their multiplicity; plain meeting rows count once each.
+    return F.sum("n") if "n" in days.columns else F.count(F.lit(1))
+
+
 def room_day_usage(days: DataFrame) -> DataFrame:
-    """Meetings per (semester, day, location) from (section, day, n) rows."""
-    return days.groupBy("semester", "day", "location").agg(F.sum("n").alias("meetings"))
+    """Meetings per (semester, day, location), from meeting rows or (section, day, n) rows."""
+    return days.groupBy("semester", "day", "location").agg(_meeting_count(days).alias("meetings"))
 
 
 def slot_usage(days: DataFrame) -> DataFrame:
-    """Weekly meetings per (semester, time slot) from (section, day, n) rows; ``MWF`` counts 3."""
-    return days.groupBy("semester", "time_slot").agg(F.sum("n").alias("meetings"))
+    """Weekly meetings per (semester, time slot); ``MWF`` counts 3."""
+    return days.groupBy("semester", "time_slot").agg(_meeting_count(days).alias("meetings"))
 
 
 def season_slot_usage(slots: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ from classgrid.operators.aggregates import (
 )
 from classgrid.operators.cleaning import P1, P2, P3, P4, P5, accept
 from classgrid.operators.transforms import (
-    expand_days,
+    meetings,
     parse_enrolled,
     size_bands,
     split_location,
@@ -64,7 +64,7 @@ def _dept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_usage_from_sections(sections: DataFrame, avg_over: str = "distinct") -> DataFrame:
     """The daily report from distinct sections accepted under P1."""
-    usage = room_day_usage(expand_days(sections))
+    usage = room_day_usage(meetings(sections))
     return extremes_summary(usage, ("semester", "day"), "meetings", "location", avg_over)
 
 
@@ -100,7 +100,7 @@ def run_daily_room_usage_report(
 
 def seasonal_usage_from_sections(sections: DataFrame, avg_over: str = "distinct") -> DataFrame:
     """The seasonal report from distinct sections accepted under P2."""
-    seasons = season_slot_usage(slot_usage(expand_days(sections)))
+    seasons = season_slot_usage(slot_usage(meetings(sections)))
     return extremes_summary(seasons, ("season",), "meetings", "time_slot", avg_over)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from classgrid.functions.text import has_piece
 from classgrid.operators import aggregates as A
 from classgrid.operators.cleaning import P1, P2, P4, P5, accept
-from classgrid.operators.transforms import expand_days, parse_enrolled, size_bands, split_semester
+from classgrid.operators.transforms import expand_days, meetings, parse_enrolled, size_bands, split_semester
 from classgrid.plans.lines import dept, dept_raw, schedule, schedule_raw
 from classgrid.plans.reports import p3_room_lines, p4_band_lines, p5_band_lines
 
@@ -34,12 +34,12 @@ def expand_meeting_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_day_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meetings per semester, weekday and room over distinct sections."""
-    return A.room_day_usage(expand_days(sections(spark, data_dir, P1)))
+    return A.room_day_usage(meetings(sections(spark, data_dir, P1)))
 
 
 def slot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly meetings per semester and time slot over distinct seasonal-profile sections."""
-    return A.slot_usage(expand_days(sections(spark, data_dir, P2)))
+    return A.slot_usage(meetings(sections(spark, data_dir, P2)))
 
 
 def season_slot_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +70,17 @@ def top_rooms_per_semester(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def room_slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms booked by two or more different courses in one semester, weekday and time slot.
 
-    Sections are first reduced to distinct (slot, course name) pairs, so the
-    name list of a slot is built from distinct names only.
+    Course names are gathered as a set, deduplicated inside each task before
+    the shuffle, so a slot's list never holds more than its distinct names,
+    which is exactly what the result row carries.
     """
-    days = expand_days(sections(spark, data_dir, P1))
     slot_keys = ("semester", "location", "day", "time_slot")
-    names = days.select(*slot_keys, "course_name").distinct()
-    grouped = names.groupBy(*slot_keys).agg(
-        F.count(F.lit(1)).alias("n_courses"),
-        F.array_sort(F.collect_list("course_name")).alias("course_names"),
+    grouped = meetings(sections(spark, data_dir, P1)).groupBy(*slot_keys).agg(
+        F.array_sort(F.collect_set("course_name")).alias("course_names")
+    )
+    return grouped.select(*slot_keys, F.size("course_names").cast("bigint").alias("n_courses"), "course_names").where(
+        F.col("n_courses") >= 2
     )
-    return grouped.where(F.col("n_courses") >= 2)
 
 
 def department_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
