@@ -50,7 +50,7 @@ def pieces(c: Column | str) -> Column:
     ``'Oak  101'`` gives ``['Oak', '', '101']`` and ``'Oak 101 '`` gives
     ``['Oak', '101']``.
     """
-    return F.split(F.regexp_replace(col_(c), r" +\z", ""), " ", -1)
+    return F.split(F.rtrim(col_(c), F.lit(" ")), " ", -1)
 
 
 def piece(c: Column | str, index: int) -> Column:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classgrid.functions.text import has_piece, is_int, room_rule, starts_with_any, to_int
+from classgrid.functions.text import is_int, piece, pieces, room_rule, starts_with_any, to_int, trim_text
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,40 @@ def _profile(p: Profile | str) -> Profile:
     return PROFILES[p] if isinstance(p, str) else p
 
 
+# Per-line inputs of the rules, computed once per line by :func:`with_rule_inputs`.
+RULE_INPUTS = ("_loc", "_days", "_slot", "_room", "_enrolled", "_capacity", "_semester_pieces")
+
+
+def with_rule_inputs(parsed: DataFrame) -> DataFrame:
+    """Adds the normalized fields every rule reads: trimmed upper-case location,
+    days and time slot, the trimmed room piece, both numbers as Int, and the
+    number of semester pieces.
+
+    They are produced by a one-element generator, so filters and the reason
+    expressions of several profiles read them as columns instead of each
+    carrying its own copy of the trims, splits and casts.
+    """
+    if "_loc" in parsed.columns:
+        return parsed
+    inputs = F.struct(
+        F.upper(trim_text("location")).alias("_loc"),
+        F.upper(trim_text("days")).alias("_days"),
+        F.upper(trim_text("time_slot")).alias("_slot"),
+        trim_text(piece("location", 1)).alias("_room"),
+        to_int("enrolled").alias("_enrolled"),
+        to_int("capacity").alias("_capacity"),
+        F.size(pieces("semester")).alias("_semester_pieces"),
+    )
+    return parsed.select("*", F.inline(F.array(inputs)))
+
+
+def _starts(name: str, prefixes: tuple[str, ...]) -> Column:
+    test = F.lit(False)
+    for p in prefixes:
+        test = test | F.col(name).startswith(p)
+    return F.coalesce(test, F.lit(False))
+
+
 def fields_ok(p: Profile) -> Column:
     lo, hi = p.fields
     return F.coalesce(F.col("n_fields").between(lo, hi), F.lit(False))
@@ -70,21 +104,24 @@ def fields_ok(p: Profile) -> Column:
 
 def placeholder_ok(p: Profile) -> Column:
     return ~(
-        starts_with_any("location", p.location_prefixes)
-        | starts_with_any("days", p.slot_prefixes)
-        | starts_with_any("time_slot", p.slot_prefixes)
+        _starts("_loc", p.location_prefixes) | _starts("_days", p.slot_prefixes) | _starts("_slot", p.slot_prefixes)
     )
 
 
+def room_ok() -> Column:
+    room = F.col("_room")
+    return F.coalesce((room != "") & (F.upper(room) != "ARR"), F.lit(False))
+
+
 def numbers_ok(p: Profile) -> Column:
     test = F.lit(True)
     for name in p.ints:
-        test = test & is_int(name)
+        test = test & F.col(f"_{name}").isNotNull()
     return test
 
 
 def enrollment_ok(p: Profile) -> Column:
-    e = to_int("enrolled")
+    e = F.col("_enrolled")
     if p.enrollment == "nonzero":
         return F.coalesce(e != 0, F.lit(False))
     if p.enrollment == "nonnegative":
@@ -93,19 +130,22 @@ def enrollment_ok(p: Profile) -> Column:
 
 
 def reason(p: Profile | str) -> Column:
-    """The first rule of the profile that a parsed line fails, or null when it passes."""
+    """The first rule of the profile a line fails, or null when it passes.
+
+    Reads the columns of :func:`with_rule_inputs`.
+    """
     p = _profile(p)
     checks = [
         ("fields", fields_ok(p)),
         ("placeholder", placeholder_ok(p)),
-        ("room", room_rule("location")),
+        ("room", room_ok()),
     ]
     if p.ints:
         checks.append(("number", numbers_ok(p)))
     if p.enrollment:
         checks.append(("enrollment", enrollment_ok(p)))
     if p.needs_year:
-        checks.append(("semester", has_piece("semester", 1)))
+        checks.append(("semester", F.coalesce(F.col("_semester_pieces") >= 2, F.lit(False))))
     out = None
     for name, ok in checks:
         out = F.when(~ok, F.lit(name)) if out is None else out.when(~ok, F.lit(name))
@@ -113,18 +153,19 @@ def reason(p: Profile | str) -> Column:
 
 
 def accepted(p: Profile | str) -> Column:
-    """True when a parsed line passes every rule of the profile."""
+    """True when a line passes every rule of the profile (reads :func:`with_rule_inputs` columns)."""
     return reason(p).isNull()
 
 
 def accept(parsed: DataFrame, p: Profile | str) -> DataFrame:
     """Parsed lines that pass the profile."""
-    return parsed.where(accepted(p))
+    return with_rule_inputs(parsed).where(accepted(p)).drop(*RULE_INPUTS)
 
 
 def with_reasons(parsed: DataFrame, profiles=SCHEDULE_PROFILES) -> DataFrame:
     """Adds ``reason_<profile>`` for each profile, computed in one projection."""
-    return parsed.select("*", *[reason(p).alias(f"reason_{p.name}") for p in profiles])
+    judged = with_rule_inputs(parsed)
+    return judged.select(*parsed.columns, *[reason(p).alias(f"reason_{p.name}") for p in profiles])
 
 
 def rejections(parsed: DataFrame, profiles=SCHEDULE_PROFILES, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -137,7 +178,7 @@ def outcomes(parsed: DataFrame, profiles=SCHEDULE_PROFILES, keep: tuple[str, ...
     verdicts = F.array(
         *[F.struct(F.lit(p.name).alias("profile"), reason(p).alias("reason")) for p in profiles]
     )
-    return parsed.select(*keep, F.inline(verdicts))
+    return with_rule_inputs(parsed).select(*keep, F.inline(verdicts))
 
 
 # The single-rule filters below are the building blocks the profiles combine,
@@ -155,8 +196,12 @@ def drop_placeholders(
     slot_prefixes: tuple[str, ...] = P2.slot_prefixes,
 ) -> DataFrame:
     """Drops lines whose trimmed, upper-cased location, days or time slot starts with a placeholder prefix."""
-    p = Profile("custom", (0, 0), location_prefixes, slot_prefixes)
-    return parsed.where((F.col("n_fields") >= 5) & placeholder_ok(p))
+    placeholder = (
+        starts_with_any("location", location_prefixes)
+        | starts_with_any("days", slot_prefixes)
+        | starts_with_any("time_slot", slot_prefixes)
+    )
+    return parsed.where((F.col("n_fields") >= 5) & ~placeholder)
 
 
 def require_room(parsed: DataFrame) -> DataFrame:
@@ -175,9 +220,12 @@ def require_ints(parsed: DataFrame, cols: tuple[str, ...]) -> DataFrame:
 
 def filter_enrollment(parsed: DataFrame, rule: str) -> DataFrame:
     """``'nonzero'`` keeps every parsed enrollment but 0; ``'nonnegative'`` keeps 0 and up."""
-    if rule not in ("nonzero", "nonnegative"):
-        raise ValueError(f"rule must be 'nonzero' or 'nonnegative', not {rule!r}")
-    return parsed.where(enrollment_ok(Profile("custom", (0, 0), (), (), (), rule)))
+    e = to_int("enrolled")
+    if rule == "nonzero":
+        return parsed.where(F.coalesce(e != 0, F.lit(False)))
+    if rule == "nonnegative":
+        return parsed.where(F.coalesce(e >= 0, F.lit(False)))
+    raise ValueError(f"rule must be 'nonzero' or 'nonnegative', not {rule!r}")
 
 
 def min_support(df: DataFrame, count_col: str, n: int = 10) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgrid.operators.cleaning import P1, P2, P3, P5, accepted
+from classgrid.operators.cleaning import P1, P2, P3, P5, accepted, with_rule_inputs
 from classgrid.session import utc_date
 from classgrid.sources.lines import line_text, parse_schedule_lines
-from classgrid.sources.tables import table
+from classgrid.sources.tables import line_table, table
 
 
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     of all lines (a blank line, a header) is pre-counted inside each task and
     the second grouping only sees one row per file holding it.
     """
-    lines = table(spark, data_dir, "schedule_lines").select(
+    lines = line_table(spark, data_dir, "schedule_lines").select(
         line_text("value").alias("value"), "file_name", "arrived_at"
     )
     per_file = lines.groupBy("value", "file_name").agg(
@@ -43,8 +43,8 @@ def file_semester_id(file_name: Column) -> Column:
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: its lines, how many each profile accepts, carriage returns, arrival."""
-    raw = table(spark, data_dir, "schedule_lines").withColumn("has_cr", F.col("value").endswith("\r"))
-    return parse_schedule_lines(raw).groupBy("file_name").agg(
+    raw = line_table(spark, data_dir, "schedule_lines").withColumn("has_cr", F.col("value").endswith("\r"))
+    return with_rule_inputs(parse_schedule_lines(raw)).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[F.count_if(accepted(p)).alias(f"n_{p.name.lower()}") for p in (P1, P2, P3, P5)],
         F.count_if(F.col("has_cr")).alias("n_cr"),
@@ -70,7 +70,7 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     its size.
     """
     files = (
-        table(spark, data_dir, "schedule_lines")
+        line_table(spark, data_dir, "schedule_lines")
         .groupBy("file_name")
         .agg(F.min("arrived_at").alias("arrived_at"))
         .withColumn("semester_id", file_semester_id(F.col("file_name")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgrid.operators.graph import connected_components
+from classgrid.session import checkpoint_root
 from classgrid.plans.lines import schedule
 from classgrid.plans.sections import latest_versions, section_versions
 from classgrid.plans.usage import sections
@@ -57,7 +58,10 @@ def enrollment_forecast(
     """
     latest = latest_versions(section_versions(schedule(spark, data_dir)))
     terms = table(spark, data_dir, "terms").select("semester_id", "year")
-    dated = latest.join(terms, "semester_id")
+    # The course medians, the overall median and the test rows all read the
+    # dated sections; checkpointing them computes the section table once.
+    checkpoint_root(spark)
+    dated = latest.join(terms, "semester_id").checkpoint(eager=True)
     train = dated.where(F.col("year").between(*train_years))
     test = dated.where(F.col("year").between(*test_years)).drop("enrolled", "capacity")
     median = F.percentile_approx("enrolled", 0.5, accuracy)

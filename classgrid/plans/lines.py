@@ -19,27 +19,27 @@ from classgrid.sources.lines import (
     parse_dept_lines as parse_dept,
     parse_schedule_lines as parse_schedule,
 )
-from classgrid.sources.tables import table
+from classgrid.sources.tables import line_table, table
 
 
 def schedule_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw schedule lines of a data folder (column ``value``)."""
-    return table(spark, data_dir, "schedule_lines").select("value")
+    return line_table(spark, data_dir, "schedule_lines").select("value")
 
 
 def dept_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw departmental lines of a data folder (column ``value``)."""
-    return table(spark, data_dir, "dept_lines").select("value")
+    return line_table(spark, data_dir, "dept_lines").select("value")
 
 
 def schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed schedule lines of a data folder, with their table columns."""
-    return parse_schedule(table(spark, data_dir, "schedule_lines"))
+    return parse_schedule(line_table(spark, data_dir, "schedule_lines"))
 
 
 def dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed departmental lines of a data folder, with their table columns."""
-    return parse_dept(table(spark, data_dir, "dept_lines"))
+    return parse_dept(line_table(spark, data_dir, "dept_lines"))
 
 
 def parse_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:

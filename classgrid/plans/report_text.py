@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgrid.functions.bands import size_band
-from classgrid.functions.text import hall_of, piece, room_of, to_int
+from classgrid.functions.text import hall_of, piece
 from classgrid.operators.aggregates import band_shares, utilization_of
-from classgrid.operators.cleaning import P1, P2, P3, P5, accepted
+from classgrid.operators.cleaning import P1, P2, P3, P5, accepted, with_rule_inputs
 from classgrid.operators.transforms import SECTION_KEYS
 from classgrid.plans.lines import dept_raw, schedule_raw
 from classgrid.plans.reports import (
@@ -53,8 +53,8 @@ def first_stage(lines: DataFrame) -> DataFrame:
     hall-profile lines) or ``year`` (keys: year, band; ``n_a1`` lines under
     the yearly profile).
     """
-    parsed = parse_schedule_lines(lines.select("value"))
-    enrolled = to_int("enrolled")
+    parsed = with_rule_inputs(parse_schedule_lines(lines.select("value")))
+    enrolled = F.col("_enrolled")
     none = F.lit(None).cast("string")
     no_int = F.lit(None).cast("int")
     section = F.struct(
@@ -67,7 +67,7 @@ def first_stage(lines: DataFrame) -> DataFrame:
     room = F.struct(
         F.lit("room").alias("kind"),
         hall_of("location").alias("k1"),
-        room_of("location").alias("k2"),
+        F.col("_room").alias("k2"),
         none.alias("k3"),
         none.alias("k4"),
         none.alias("k5"),

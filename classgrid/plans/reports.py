@@ -46,17 +46,17 @@ from classgrid.operators.transforms import (
 )
 from classgrid.sources.lines import parse_dept_lines, parse_schedule_lines, read_text_lines
 from classgrid.sources.reports import write_report
-from classgrid.sources.tables import table
+from classgrid.sources.tables import line_table, table
 
 SUMMARY_COLUMNS = ("min_value", "min_label", "max_value", "max_label", "avg_value")
 
 
 def _schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "schedule_lines").select("value")
+    return line_table(spark, data_dir, "schedule_lines").select("value")
 
 
 def _dept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "dept_lines").select("value")
+    return line_table(spark, data_dir, "dept_lines").select("value")
 
 
 # -- daily room usage ---------------------------------------------------------

@@ -58,16 +58,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def line_text(value: Column | str = "value") -> Column:
     """The line without one trailing carriage return."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.regexp_replace(v, r"\r\z", "")
+    return F.when(v.endswith("\r"), F.substr(v, F.lit(1), F.length(v) - 1)).otherwise(v)
 
 
 def split_fields(value: Column | str = "value") -> Column:
     """Fields of a line: split at every comma, trailing empty fields dropped.
 
-    A line with nothing but commas (or nothing at all) has no fields.
+    A line of nothing but commas splits into one empty field here;
+    :func:`parse_lines` counts that as no fields at all.
     """
-    kept = F.regexp_replace(line_text(value), r",+\z", "")
-    return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, ",", -1))
+    return F.split(F.rtrim(line_text(value), F.lit(",")), ",", -1)
 
 
 def parse_lines(lines: DataFrame, layout: tuple[str, ...]) -> DataFrame:
@@ -82,11 +82,12 @@ def parse_lines(lines: DataFrame, layout: tuple[str, ...]) -> DataFrame:
     """
     passthrough = [c for c in lines.columns if c != "value"]
     staged = lines.select(*passthrough, F.explode(F.array(split_fields("value"))).alias("_fields"))
-    return staged.select(
-        *passthrough,
-        F.size("_fields").alias("n_fields"),
-        *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(layout)],
-    )
+    fields = F.col("_fields")
+    empty = (F.size(fields) == 1) & (F.get(fields, 0) == "")
+    n_fields = F.when(empty, F.lit(0)).otherwise(F.size(fields))
+    named = [F.when(~empty, F.get(fields, 0)).alias(layout[0])]
+    named += [F.get(fields, i).alias(name) for i, name in enumerate(layout) if i > 0]
+    return staged.select(*passthrough, n_fields.alias("n_fields"), *named)
 
 
 def parse_schedule_lines(lines: DataFrame) -> DataFrame:

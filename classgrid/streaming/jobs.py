@@ -21,7 +21,8 @@ from classgrid.operators.aggregates import band_counts, extremes_summary
 from classgrid.operators.cleaning import P1, P5, SCHEDULE_PROFILES, accept, outcomes
 from classgrid.operators.transforms import SECTION_KEYS
 from classgrid.plans.reports import p5_band_lines
-from classgrid.plans.sections import LATEST_SCHEMA, merge_latest, read_partitioned, section_versions
+from classgrid.plans.sections import LATEST_SCHEMA, merge_latest, section_versions
+from classgrid.sources.partitioned import read_partitioned
 from classgrid.session import utc_date
 from classgrid.sources.lines import SCHEDULE_FIELDS, parse_schedule_lines
 from classgrid.sources.reports import report_lines

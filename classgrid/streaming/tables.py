@@ -9,7 +9,9 @@ replay overwrites it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from classgrid.sources.partitioned import write_new, write_partitions
 from classgrid.session import path_exists, work_path
 
 
@@ -24,35 +26,29 @@ def replace_rows(
 
     Rows of other keys stay. With ``partition_col`` only the partitions the
     updates touch are rewritten; without it the (small) table is rewritten
-    whole. The new contents are staged under the checkpoint folder first, so
-    the table is never read and overwritten by one job.
+    whole. The new contents of an existing table are staged under the
+    checkpoint folder first, so the table is never read and overwritten by
+    one job.
     """
+    if not path_exists(spark, table_path):
+        write_new(updates, table_path, partition_col)
+        return
     columns = updates.columns
-    if path_exists(spark, table_path):
-        current = spark.read.schema(updates.schema).parquet(table_path).select(*columns)
-        if partition_col is not None:
-            touched = updates.select(partition_col).distinct()
-            current = current.join(touched, partition_col, "left_semi")
-        kept = current.join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    staged = work_path(spark, "replace-rows")
-    writer = merged.write.mode("errorifexists")
+    current = spark.read.schema(updates.schema).parquet(table_path).select(*columns)
     if partition_col is not None:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(staged)
+        current = current.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
+    merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+    staged = work_path(spark, "replace-rows")
+    write_new(merged, staged, partition_col)
     fresh = spark.read.schema(updates.schema).parquet(staged).select(*columns)
-    out = fresh.write.mode("overwrite")
-    if partition_col is not None:
-        out = out.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-    out.parquet(table_path)
+    if partition_col is None:
+        fresh.write.mode("overwrite").parquet(table_path)
+    else:
+        write_partitions(fresh, table_path, partition_col)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write one micro-batch into its own ``batch_id`` partition; a replay overwrites it."""
-    from pyspark.sql import functions as F
-
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")

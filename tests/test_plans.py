@@ -19,7 +19,7 @@ EXTRA = {
 QUERIES = {name: fn for name, (fn, _) in CASES.items() if name not in WRITING and name != "cross_listed_groups"}
 QUERIES.update(EXTRA)
 
-SPLIT = "split(regexp_replace(regexp_replace(value"
+SPLIT = "split(rtrim(CASE WHEN EndsWith(value"
 
 
 def plan_text(df) -> str:
