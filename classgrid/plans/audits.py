@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgrid.operators.cleaning import P1, P2, P3, P5, accepted, with_rule_inputs
+from classgrid.operators.cleaning import P1, P2, P3, P5, accept, accepted, with_rule_inputs
 from classgrid.session import utc_date
 from classgrid.sources.lines import line_text, parse_schedule_lines
 from classgrid.sources.tables import line_table, table
@@ -79,3 +79,23 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = files.join(terms, "semester_id")
     late = joined.withColumn("days_late", F.datediff(utc_date(F.col("arrived_at")), F.col("ends_on")))
     return late.where(F.col("days_late") > 0).select("file_name", "semester_id", "arrived_at", "days_late")
+
+
+def term_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term, yearly-profile lines delivered by the term's last day of classes and after it.
+
+    A line is on time when the UTC date of its arrival is on or before its
+    term's ``ends_on``; lines whose semester id is not in the calendar are
+    left out. Lines are counted per (term, arrival date) before they meet
+    the small calendar table.
+    """
+    kept = accept(parse_schedule_lines(line_table(spark, data_dir, "schedule_lines")), P5)
+    per_day = kept.groupBy("semester_id", utc_date(F.col("arrived_at")).alias("arrived_on")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    terms = table(spark, data_dir, "terms").select("semester_id", "ends_on")
+    on_time = F.col("arrived_on") <= F.col("ends_on")
+    return per_day.join(terms, "semester_id").groupBy("semester_id").agg(
+        F.sum(F.when(on_time, F.col("n")).otherwise(0)).alias("n_on_time"),
+        F.sum(F.when(~on_time, F.col("n")).otherwise(0)).alias("n_late"),
+    )
