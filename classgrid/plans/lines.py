@@ -19,7 +19,7 @@ from classgrid.sources.lines import (
     parse_dept_lines as parse_dept,
     parse_schedule_lines as parse_schedule,
 )
-from classgrid.sources.tables import line_table, table
+from classgrid.sources.tables import line_table
 
 
 def schedule_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ from classgrid.operators.transforms import (
 )
 from classgrid.sources.lines import parse_dept_lines, parse_schedule_lines, read_text_lines
 from classgrid.sources.reports import write_report
-from classgrid.sources.tables import line_table, table
+from classgrid.sources.tables import line_table
 
 SUMMARY_COLUMNS = ("min_value", "min_label", "max_value", "max_label", "avg_value")
 

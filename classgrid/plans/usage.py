@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from classgrid.functions.text import has_piece
 from classgrid.operators import aggregates as A
-from classgrid.operators.cleaning import P1, P2, P4, P5, accept
+from classgrid.operators.cleaning import P1, P2, P4, accept
 from classgrid.operators.transforms import expand_days, meetings, parse_enrolled, size_bands, split_semester
 from classgrid.plans.lines import dept, dept_raw, schedule, schedule_raw
 from classgrid.plans.reports import p3_room_lines, p4_band_lines, p5_band_lines

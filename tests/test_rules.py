@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from conftest import lines_df
-from pyspark.sql import functions as F
 
 from classgrid.functions.text import hall_of, has_piece, is_int, piece, room_of, room_rule, to_int, trim_text
 from classgrid.operators.cleaning import P1, P2, P3, P5, SCHEDULE_PROFILES, outcomes, rejections
@@ -15,6 +14,7 @@ def parse_one(spark, text):
     return parse_schedule_lines(lines_df(spark, [text])).first()
 
 
+# Made-up export lines: carriage returns, trailing commas, a comma in a name, empty lines.
 @pytest.mark.parametrize(
     "text,n_fields,last",
     [
