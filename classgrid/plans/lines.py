@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from classgrid.functions.bands import size_band
 from classgrid.functions.text import hall_of, has_piece, is_int, piece, room_of, to_int
 from classgrid.operators import cleaning as C
-from classgrid.session import checkpoint_root
+from classgrid.session import checkpoint_root, work_path
 from classgrid.sources.lines import (
     DEPT_FIELDS,
     SCHEDULE_FIELDS,
@@ -108,16 +108,34 @@ def size_band_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("line_id", e.alias("enrolled"), size_band(e).alias("band"))
 
 
-def quarantine_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (schedule line, profile) the profile rejects, with the first failed rule."""
     return C.rejections(schedule(spark, data_dir), C.SCHEDULE_PROFILES)
 
 
-def quarantine_dept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dept_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every departmental line the department profile rejects, with the first failed rule."""
     return C.rejections(dept(spark, data_dir), C.DEPT_PROFILES)
 
 
+def quarantine_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits the schedule lines into quarantine and clean folders; returns the quarantine rows.
+
+    One row per rejected (line, profile) with the first failed rule, read
+    back from the quarantine folder the job wrote.
+    """
+    quarantine, clean = work_path(spark, "quarantine"), work_path(spark, "clean")
+    run_quarantine(spark, line_table(spark, data_dir, "schedule_lines"), quarantine, clean, "schedule")
+    return spark.read.parquet(quarantine).select("line_id", "profile", "reason")
+
+
+def quarantine_dept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits the departmental lines into quarantine and clean folders; returns the quarantine rows."""
+    quarantine, clean = work_path(spark, "dept-quarantine"), work_path(spark, "dept-clean")
+    run_quarantine(spark, line_table(spark, data_dir, "dept_lines"), quarantine, clean, "dept")
+    return spark.read.parquet(quarantine).select("line_id", "profile", "reason")
+
+
 def run_quarantine(
     spark: SparkSession,
     lines: DataFrame,

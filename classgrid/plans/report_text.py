@@ -128,8 +128,31 @@ def all_reports(spark: SparkSession, schedule_lines: DataFrame, dept_lines: Data
 
 
 def report_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the five reports as its stored text line, tagged with the report name."""
-    reports = all_reports(spark, schedule_raw(spark, data_dir), dept_raw(spark, data_dir))
+    """Writes the five report folders from the data folder's line tables, then returns their lines.
+
+    ``report`` names the report and ``line`` is a stored text line, exactly as
+    the report folder holds it.
+    """
+    out = work_path(spark, "reports")
+    write_reports(spark, schedule_raw(spark, data_dir), dept_raw(spark, data_dir), out)
+    return read_report_folders(spark, out)
+
+
+def read_report_folders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines of the five report folders under ``output_dir``, tagged with the report name."""
+    parts = [
+        spark.read.text(f"{output_dir.rstrip('/')}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"))
+        for name, _ in REPORTS
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def report_text(spark: SparkSession, schedule_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
+    """The five reports' text lines as one DataFrame, without writing folders."""
+    reports = all_reports(spark, schedule_lines, dept_lines)
     parts = [
         report_lines(reports[name], layout, sort=False).select(F.lit(name).alias("report"), "line")
         for name, layout in REPORTS
@@ -140,21 +163,26 @@ def report_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def run_reports(spark: SparkSession, schedule_input: str, dept_input: str, output_dir: str) -> None:
-    """Write the five report folders under ``output_dir`` from text exports.
-
-    Each report goes to ``<output_dir>/<report name>``; if any of those
-    folders exists the job fails before writing anything.
-    """
+def write_reports(spark: SparkSession, schedule_lines: DataFrame, dept_lines: DataFrame, output_dir: str) -> None:
+    """Write the five report folders under ``output_dir``; fails before writing if any exists."""
     targets = [f"{output_dir.rstrip('/')}/{name}" for name, _ in REPORTS]
     existing = [t for t in targets if path_exists(spark, t)]
     if existing:
         raise FileExistsError(f"report folders exist: {existing}")
-    reports = all_reports(spark, read_text_lines(spark, schedule_input), read_text_lines(spark, dept_input))
+    reports = all_reports(spark, schedule_lines, dept_lines)
     for (name, layout), target in zip(REPORTS, targets):
         write_report(reports[name], target, layout)
 
 
+def run_reports(spark: SparkSession, schedule_input: str, dept_input: str, output_dir: str) -> None:
+    """Write the five report folders under ``output_dir`` from folders of text exports.
+
+    Each report goes to ``<output_dir>/<report name>``; if any of those
+    folders exists the job fails before writing anything.
+    """
+    write_reports(spark, read_text_lines(spark, schedule_input), read_text_lines(spark, dept_input), output_dir)
+
+
 def read_yearly_size_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the yearly size report folder, then reads it back into typed rows."""
     path = work_path(spark, "yearly-size-report")

@@ -116,7 +116,7 @@ def test_quarantine_job(spark, sf_small, tmp_dir):
     lines = table(spark, sf_small, "schedule_lines")
     L.run_quarantine(spark, lines, f"{tmp_dir}/q", f"{tmp_dir}/c")
     quarantined = spark.read.parquet(f"{tmp_dir}/q").select("line_id", "profile", "reason")
-    assert rows_of_spark(quarantined) == rows_of_spark(L.quarantine_schedule_lines(spark, sf_small))
+    assert rows_of_spark(quarantined) == rows_of_spark(L.schedule_rejections(spark, sf_small))
     clean = spark.read.parquet(f"{tmp_dir}/c")
     total = lines.count()
     per_profile = {r.profile: r["count"] for r in clean.groupBy("profile").count().collect()}

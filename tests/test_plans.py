@@ -9,12 +9,17 @@ import pytest
 from classgrid.plans import audits, courses, inventory, lines, reports, usage
 from test_reference_sql import CASES
 
-WRITING = {"clean_sections_table", "upsert_latest_sections", "report_text_lines", "read_yearly_size_report_text"}
+WRITING = {
+    "clean_sections_table", "upsert_latest_sections", "report_text_lines", "read_yearly_size_report_text",
+    "quarantine_schedule_lines", "quarantine_dept_lines",
+}
 EXTRA = {
     "approx_distinct_rooms_per_semester": usage.approx_distinct_rooms_per_semester,
     "approx_enrollment_quantiles_by_department": usage.approx_enrollment_quantiles_by_department,
     "approx_top_locations": usage.approx_top_locations,
     "enrollment_forecast": courses.enrollment_forecast,
+    "schedule_rejections": lines.schedule_rejections,
+    "dept_rejections": lines.dept_rejections,
 }
 QUERIES = {name: fn for name, (fn, _) in CASES.items() if name not in WRITING and name != "cross_listed_groups"}
 QUERIES.update(EXTRA)
