@@ -55,7 +55,7 @@ def season_slot_usage(slots: DataFrame) -> DataFrame:
     )
 
 
-def band_counts(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def band_histogram(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Lines per (group, band); bands without lines have no row."""
     return df.groupBy(*by, "band").agg(F.count(F.lit(1)).alias("n_lines"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classgrid.functions.bands import size_band
+from classgrid.functions.bands import BAND_EDGES, size_band
 from classgrid.functions.days import day_letters
 from classgrid.functions.text import hall_of, piece, room_of, to_int
 
@@ -37,9 +37,11 @@ def parse_enrolled(df: DataFrame) -> DataFrame:
     return df.withColumn("enrolled", to_int("enrolled"))
 
 
-def size_bands(df: DataFrame, zero: str = "top", enrolled: str = "enrolled") -> DataFrame:
+def size_bands(
+    df: DataFrame, edges: tuple[int, ...] = BAND_EDGES, zero: str = "top", enrolled: str = "enrolled"
+) -> DataFrame:
     """Adds ``band``, the class-size band of ``enrolled`` (an integer column)."""
-    return df.withColumn("band", size_band(enrolled, zero))
+    return df.withColumn("band", size_band(enrolled, zero, edges))
 
 
 def meetings(sections: DataFrame, keys: tuple[str, ...] = SECTION_KEYS) -> DataFrame:

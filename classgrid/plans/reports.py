@@ -172,7 +172,7 @@ def run_hall_utilization_report(
 
 def p4_band_lines(lines: DataFrame, zero: str = "top") -> DataFrame:
     """Departmental lines accepted under P4 with integer ``enrolled`` and ``band``."""
-    return size_bands(parse_enrolled(accept(parse_dept_lines(lines), P4)), zero)
+    return size_bands(parse_enrolled(accept(parse_dept_lines(lines), P4)), zero=zero)
 
 
 def department_size_from_shares(shares: DataFrame, ties: str = "one") -> DataFrame:
@@ -226,7 +226,7 @@ def run_department_size_report(
 
 def p5_band_lines(lines: DataFrame, zero: str = "top") -> DataFrame:
     """Lines accepted under P5 with ``season``, ``year``, integer ``enrolled`` and ``band``."""
-    return size_bands(parse_enrolled(split_semester(accept(parse_schedule_lines(lines), P5))), zero)
+    return size_bands(parse_enrolled(split_semester(accept(parse_schedule_lines(lines), P5))), zero=zero)
 
 
 def build_yearly_size(lines: DataFrame, zero: str = "top") -> DataFrame:

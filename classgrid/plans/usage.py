@@ -85,12 +85,12 @@ def room_slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departmental lines per department and size band."""
-    return A.band_counts(p4_band_lines(dept_raw(spark, data_dir)), ("department",))
+    return A.band_histogram(p4_band_lines(dept_raw(spark, data_dir)), ("department",))
 
 
 def year_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule lines of the yearly profile per year and size band."""
-    return A.band_counts(p5_band_lines(schedule_raw(spark, data_dir)), ("year",))
+    return A.band_histogram(p5_band_lines(schedule_raw(spark, data_dir)), ("year",))
 
 
 def room_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

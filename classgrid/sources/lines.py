@@ -98,3 +98,13 @@ def parse_schedule_lines(lines: DataFrame) -> DataFrame:
 def parse_dept_lines(lines: DataFrame) -> DataFrame:
     """Raw 11-field departmental lines as named text fields and ``n_fields``."""
     return parse_lines(lines, DEPT_FIELDS)
+
+
+def read_schedule(spark: SparkSession, path: str) -> DataFrame:
+    """A file or folder of 9-field schedule exports, parsed (``n_fields`` and the named fields)."""
+    return parse_schedule_lines(read_text_lines(spark, path))
+
+
+def read_dept_schedule(spark: SparkSession, path: str) -> DataFrame:
+    """A file or folder of 11-field departmental exports, parsed."""
+    return parse_dept_lines(read_text_lines(spark, path))

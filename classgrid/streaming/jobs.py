@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from classgrid.functions.days import day_letters
-from classgrid.operators.aggregates import band_counts, extremes_summary
+from classgrid.operators.aggregates import band_histogram, extremes_summary
 from classgrid.operators.cleaning import P1, P5, SCHEDULE_PROFILES, accept, outcomes
 from classgrid.operators.transforms import SECTION_KEYS
 from classgrid.plans.reports import p5_band_lines
@@ -98,10 +98,10 @@ def start_room_day_usage(
 
 def year_band_updates(lines: DataFrame) -> DataFrame:
     """Streaming line counts per (year, band) under the yearly profile; every repeat counts."""
-    return band_counts(p5_band_lines(lines.select("value")), ("year",))
+    return band_histogram(p5_band_lines(lines.select("value")), ("year",))
 
 
-def start_year_band_counts(
+def start_year_band_histogram(
     spark: SparkSession,
     source_dir: str,
     table_path: str,
@@ -115,7 +115,7 @@ def start_year_band_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_rows(batch.sparkSession, table_path, batch, ("year", "band"))
 
-    return _start(updates, checkpoint_dir, publish, "update", trigger, "year_band_counts")
+    return _start(updates, checkpoint_dir, publish, "update", trigger, "year_band_histogram")
 
 
 # -- validation with a quarantine ---------------------------------------------
