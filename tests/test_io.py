@@ -123,3 +123,15 @@ def test_quarantine_job(spark, sf_small, tmp_dir):
     rejected = {r.profile: r["count"] for r in quarantined.groupBy("profile").count().collect()}
     for p in ("P1", "P2", "P3", "P5"):
         assert per_profile.get(p, 0) + rejected.get(p, 0) == total
+
+
+def test_command_line(spark, tmp_dir):
+    from classgrid.__main__ import main
+
+    src = f"{tmp_dir}/in"
+    write_text(src, "a.csv", SCHEDULE_SMALL)
+    main(["yearly", "--input", src, "--output", f"{tmp_dir}/yearly", "--zero", "lowest"])
+    stored = [r.value for r in spark.read.text(f"{tmp_dir}/yearly").collect()]
+    assert "2015~000-019\t037" in stored
+    with pytest.raises(Exception):
+        main(["yearly", "--input", src, "--output", f"{tmp_dir}/yearly"])
