@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import lines_df
+from builders import lines_df
 from pyspark.sql import functions as F
 
 from classgrid.functions.bands import size_band

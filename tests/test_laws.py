@@ -6,7 +6,7 @@ import random
 
 import pytest
 from compare import rows_of_spark
-from conftest import lines_df
+from builders import lines_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

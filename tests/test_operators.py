@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from compare import rows_of_spark
-from conftest import lines_df
+from builders import lines_df
 
 from classgrid.functions.bands import BAND_LABELS, band_labels
 from classgrid.operators import aggregates as A

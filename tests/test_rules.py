@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import lines_df
+from builders import lines_df
 
 from classgrid.functions.text import hall_of, has_piece, is_int, piece, room_of, room_rule, to_int, trim_text
 from classgrid.operators.cleaning import P1, P2, P3, P5, SCHEDULE_PROFILES, outcomes, rejections
