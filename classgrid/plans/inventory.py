@@ -99,3 +99,38 @@ def idle_rooms_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("semester_id"),
     )
     return idle.select("semester_id", "hall", "room")
+
+
+def hall_day_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per semester, weekday and hall: meetings, rooms in use and the share of listed rooms in use.
+
+    Meetings are those of the daily room usage (distinct sections, one per
+    meeting day). ``rooms_in_use`` counts the hall's (hall, room) pairs with
+    a meeting that day; ``listed_in_use`` those of them the inventory lists;
+    ``rooms_listed`` the hall's distinct inventoried rooms (null when the
+    inventory does not know the hall) and ``share_in_use`` is
+    ``listed_in_use / rooms_listed``. Meetings are reduced per room before
+    they meet the inventory.
+    """
+    usage = room_day_usage(spark, data_dir)
+    per_room = usage.groupBy(
+        "semester", "day", hall_of("location").alias("hall"), room_of("location").alias("room")
+    ).agg(F.sum("meetings").alias("meetings"))
+    inventory = _rooms(spark, data_dir).select("hall", "room").distinct()
+    marked = per_room.join(inventory.withColumn("listed", F.lit(True)), ["hall", "room"], "left")
+    per_hall = marked.groupBy("semester", "day", "hall").agg(
+        F.sum("meetings").alias("meetings"),
+        F.count(F.lit(1)).alias("rooms_in_use"),
+        F.count_if(F.coalesce(F.col("listed"), F.lit(False))).alias("listed_in_use"),
+    )
+    listed = inventory.groupBy("hall").agg(F.count(F.lit(1)).alias("rooms_listed"))
+    return per_hall.join(listed, "hall", "left").select(
+        "semester",
+        "day",
+        "hall",
+        "meetings",
+        "rooms_in_use",
+        "listed_in_use",
+        "rooms_listed",
+        (F.col("listed_in_use") / F.col("rooms_listed")).alias("share_in_use"),
+    )

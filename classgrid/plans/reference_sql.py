@@ -326,3 +326,17 @@ reach(node, label) AS (
 ),
 groups AS (SELECT node AS course_name, min(label) AS group_id FROM reach GROUP BY node)
 SELECT course_name, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""
+
+HALL_DAY_USAGE_SQL = f"""{_DAILY}, per_room AS (
+  SELECT semester, day, {S.trim(S.piece('location', 0))} AS hall, {S.trim(S.piece('location', 1))} AS room,
+         sum(meetings) AS meetings
+  FROM usage GROUP BY ALL
+), inv AS (SELECT DISTINCT hall, room FROM rooms),
+per_hall AS (
+  SELECT p.semester, p.day, p.hall, CAST(sum(p.meetings) AS BIGINT) AS meetings, count(*) AS rooms_in_use,
+         count(*) FILTER (WHERE i.hall IS NOT NULL) AS listed_in_use
+  FROM per_room p LEFT JOIN inv i ON p.hall = i.hall AND p.room = i.room GROUP BY ALL
+), listed AS (SELECT hall, count(*) AS rooms_listed FROM inv GROUP BY hall)
+SELECT h.semester, h.day, h.hall, h.meetings, h.rooms_in_use, h.listed_in_use, l.rooms_listed,
+       h.listed_in_use / l.rooms_listed AS share_in_use
+FROM per_hall h LEFT JOIN listed l ON h.hall = l.hall"""
