@@ -25,9 +25,9 @@ BAND_LABELS = band_labels()
 def size_band(enrolled: Column | str, zero: str = "top", edges: tuple[int, ...] = BAND_EDGES) -> Column:
     """The band label of an enrollment; negative enrollments get null.
 
-    Lower edges are inclusive. ``zero='top'`` puts an empty section in the
-    top band, as the original reports do (zero fails their ``> 0`` test and
-    falls through); ``zero='lowest'`` puts it in the lowest band.
+    Lower edges are inclusive. ``zero='top'``, the reports' default, puts an
+    empty section in the top band: zero is not a positive size, so it falls
+    past every bounded band; ``zero='lowest'`` puts it in the lowest band.
     """
     if zero not in ("top", "lowest"):
         raise ValueError(f"zero must be 'top' or 'lowest', not {zero!r}")

@@ -141,8 +141,8 @@ def extremes_summary(
 ) -> DataFrame:
     """Per group: least and greatest value with their smallest labels, and a truncated mean.
 
-    ``avg_over='distinct'`` averages the distinct values of the group (the
-    original reports' rule: values 1, 1, 1 and 4 average to 2);
+    ``avg_over='distinct'`` averages the distinct values of the group, the
+    reports' default (values 1, 1, 1 and 4 average to 2);
     ``avg_over='rows'`` is the ordinary mean (1 for the same values).
     Returns ``*by, min_value, min_label, max_value, max_label, avg_value``.
     """

@@ -189,7 +189,7 @@ def build_department_size(lines: DataFrame, zero: str = "top", ties: str = "one"
 
     ``pct = c * 100 div t`` for a band holding ``c`` of the department's ``t``
     lines. With ``ties='one'`` bands of equal share collapse to one row with
-    the smallest band label, as the original report does; ``ties='all'``
+    the smallest band label (the report's default); ``ties='all'``
     keeps every band. ``zero='lowest'`` moves empty sections from the top
     band to the lowest.
     """
