@@ -6,13 +6,14 @@ line tables, so a data team can inspect exactly which lines a rule keeps.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgrid.functions.bands import size_band
 from classgrid.functions.text import hall_of, has_piece, is_int, piece, room_of, to_int
 from classgrid.operators import cleaning as C
-from classgrid.session import checkpoint_root, work_path
+from classgrid.session import work_path
 from classgrid.sources.lines import (
     DEPT_FIELDS,
     SCHEDULE_FIELDS,
@@ -146,9 +147,11 @@ def run_quarantine(
     """Split delivered lines into a quarantine folder and a clean folder per profile.
 
     The quarantine folder holds every rejected (line, profile) with its
-    reason and parsed fields; the clean folder holds the accepted parsed
-    lines, partitioned by ``profile``. Validation runs once per line: its outcome is
-    checkpointed to the shared checkpoint folder and both writes read that.
+    reason and the line's parsed fields; the clean folder holds the accepted
+    parsed lines, partitioned by ``profile``. Each line is parsed and judged
+    once: the judged lines (one row per line, one reason column per profile)
+    are persisted for the two writes, and a lost block is rebuilt from the
+    short scan-and-parse lineage.
     """
     if layout == "schedule":
         parsed, profiles, fields = parse_schedule(lines), C.SCHEDULE_PROFILES, SCHEDULE_FIELDS
@@ -156,13 +159,23 @@ def run_quarantine(
         parsed, profiles, fields = parse_dept(lines), C.DEPT_PROFILES, DEPT_FIELDS
     else:
         raise ValueError(f"layout must be 'schedule' or 'dept', not {layout!r}")
-    keep = tuple(c for c in parsed.columns if c in ("line_id", "file_name", "arrived_at")) + ("n_fields", *fields)
-    checkpoint_root(spark)
-    judged = C.outcomes(parsed, profiles, keep).checkpoint()
-    judged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    judged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").partitionBy(
-        "profile"
-    ).parquet(clean_path)
+    keep = [c for c in parsed.columns if c in ("line_id", "file_name", "arrived_at")] + ["n_fields", *fields]
+    judged = C.with_reasons(parsed.select(*keep), profiles).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = F.array(
+        *[F.struct(F.lit(p.name).alias("profile"), F.col(f"reason_{p.name}").alias("reason")) for p in profiles]
+    )
+    outcomes = judged.select(*keep, F.inline(verdicts))
+    try:
+        ids = [c for c in keep if c == "line_id"]
+        rest = [c for c in keep if c != "line_id"]
+        outcomes.where(F.col("reason").isNotNull()).select(*ids, "profile", "reason", *rest).write.mode(
+            "errorifexists"
+        ).parquet(quarantine_path)
+        outcomes.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").partitionBy(
+            "profile"
+        ).parquet(clean_path)
+    finally:
+        judged.unpersist()
 
 
 def bad_enrollment_values(spark: SparkSession, data_dir: str) -> DataFrame:

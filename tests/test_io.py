@@ -135,3 +135,15 @@ def test_command_line(spark, tmp_dir):
     assert "2015~000-019\t037" in stored
     with pytest.raises(Exception):
         main(["yearly", "--input", src, "--output", f"{tmp_dir}/yearly"])
+
+
+def test_command_line_quarantine(spark, tmp_dir):
+    from classgrid.__main__ import main
+
+    src = f"{tmp_dir}/in"
+    write_text(src, "a.csv", SCHEDULE_SMALL)
+    main(["quarantine", "--input", src, "--quarantine", f"{tmp_dir}/q", "--clean", f"{tmp_dir}/c"])
+    q = spark.read.parquet(f"{tmp_dir}/q")
+    c = spark.read.parquet(f"{tmp_dir}/c")
+    assert q.count() + c.count() == 4 * len(SCHEDULE_SMALL)
+    assert {r.reason for r in q.collect()} >= {"fields", "placeholder", "room", "number"}
