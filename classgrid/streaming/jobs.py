@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classgrid.functions.days import day_letters
 from classgrid.operators.aggregates import band_histogram, extremes_summary
-from classgrid.operators.cleaning import P1, P5, SCHEDULE_PROFILES, accept, outcomes
+from classgrid.operators.cleaning import P1, P5, SCHEDULE_PROFILES, accept, with_reasons
 from classgrid.operators.transforms import SECTION_KEYS
 from classgrid.plans.reports import p5_band_lines
 from classgrid.plans.sections import LATEST_SCHEMA, merge_latest, section_versions
@@ -138,14 +138,21 @@ def start_quarantine(
     restart that replays a batch rewrites it instead of adding copies.
     """
     keep = ("line_id", "file_name", "arrived_at", "n_fields", *SCHEDULE_FIELDS)
-    judged = outcomes(parse_schedule_lines(line_stream(spark, source_dir, max_files_per_trigger)),
-                      SCHEDULE_PROFILES, keep)
+    parsed = parse_schedule_lines(line_stream(spark, source_dir, max_files_per_trigger)).select(*keep)
+    judged = with_reasons(parsed, SCHEDULE_PROFILES)
+    verdicts = F.array(
+        *[F.struct(F.lit(p.name).alias("profile"), F.col(f"reason_{p.name}").alias("reason")) for p in SCHEDULE_PROFILES]
+    )
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        # One judged row per line is kept for both writes; each write explodes it per profile.
         batch = batch.persist()
-        write_batch(batch.where(F.col("reason").isNotNull()), quarantine_dir, batch_id)
-        write_batch(batch.where(F.col("reason").isNull()).drop("reason"), clean_dir, batch_id, ("profile",))
-        batch.unpersist()
+        try:
+            outcomes = batch.select(*keep, F.inline(verdicts))
+            write_batch(outcomes.where(F.col("reason").isNotNull()), quarantine_dir, batch_id)
+            write_batch(outcomes.where(F.col("reason").isNull()).drop("reason"), clean_dir, batch_id, ("profile",))
+        finally:
+            batch.unpersist()
 
     return _start(judged, checkpoint_dir, route, "append", trigger, "quarantine")
 
