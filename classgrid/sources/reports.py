@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgrid.functions.text import is_int
+from classgrid.operators.aggregates import sort_by_metric
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,8 @@ class ReportLayout:
     """How a report's columns are packed into one text line.
 
     ``widths`` maps each numeric column to the zero-padded width it is
-    written with; every other column is written as text.
+    written with; every other column is written as text. ``order`` is the
+    (group, metric, label) order the stored lines are listed in.
     """
 
     key_columns: tuple[str, ...]
@@ -30,6 +32,7 @@ class ReportLayout:
     value_columns: tuple[str, ...]
     value_sep: str
     widths: dict
+    order: tuple[tuple[str, ...], str, str]
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -41,11 +44,15 @@ _SUMMARY_WIDTHS = {"min_value": 4, "max_value": 4, "avg_value": 4}
 
 # The stored layout of each report.
 LAYOUTS = {
-    "daily": ReportLayout(("semester", "day"), "~", _SUMMARY, "~", _SUMMARY_WIDTHS),
-    "seasonal": ReportLayout(("season",), "~", _SUMMARY, "~", _SUMMARY_WIDTHS),
-    "hall": ReportLayout(("hall",), "~", _SUMMARY, "_", _SUMMARY_WIDTHS),
-    "department": ReportLayout(("department", "pct"), "~", ("band",), "~", {"pct": 3}),
-    "yearly": ReportLayout(("year", "band"), "~", ("pct",), "~", {"pct": 3}),
+    "daily": ReportLayout(
+        ("semester", "day"), "~", _SUMMARY, "~", _SUMMARY_WIDTHS, (("semester", "day"), "min_value", "min_label")
+    ),
+    "seasonal": ReportLayout(("season",), "~", _SUMMARY, "~", _SUMMARY_WIDTHS, (("season",), "min_value", "min_label")),
+    "hall": ReportLayout(("hall",), "~", _SUMMARY, "_", _SUMMARY_WIDTHS, (("hall",), "min_value", "min_label")),
+    "department": ReportLayout(
+        ("department", "pct"), "~", ("band",), "~", {"pct": 3}, (("department",), "pct", "band")
+    ),
+    "yearly": ReportLayout(("year", "band"), "~", ("pct",), "~", {"pct": 3}, (("year",), "pct", "band")),
 }
 
 
@@ -76,14 +83,15 @@ def report_line(layout: str | ReportLayout) -> Column:
 def report_lines(report: DataFrame, layout: str | ReportLayout, sort: bool = True) -> DataFrame:
     """One ``line`` per report row.
 
-    With ``sort`` the lines come in key order with the metric ascending, the
-    order in which the report folders list them. Reports hold one row per
-    group, so this final sort works on a small result.
+    With ``sort`` the lines come in the layout's order: by group, then metric
+    ascending, then label, ties kept. Reports hold one row per group and
+    metric, so this final sort works on a small result.
     """
     lay = _layout(layout)
     out = report
     if sort:
-        out = out.orderBy(*lay.key_columns, *lay.value_columns)
+        by, value, label = lay.order
+        out = sort_by_metric(out, by, value, label)
     return out.select(report_line(lay).alias("line"))
 
 

@@ -147,3 +147,11 @@ def test_command_line_quarantine(spark, tmp_dir):
     c = spark.read.parquet(f"{tmp_dir}/c")
     assert q.count() + c.count() == 4 * len(SCHEDULE_SMALL)
     assert {r.reason for r in q.collect()} >= {"fields", "placeholder", "room", "number"}
+
+
+def test_yearly_lines_are_listed_by_share(spark, tmp_dir):
+    src = f"{tmp_dir}/in"
+    write_text(src, "a.csv", SCHEDULE_SMALL)
+    R.run_yearly_size_report(spark, src, f"{tmp_dir}/yearly")
+    stored = [r.value for r in spark.read.text(f"{tmp_dir}/yearly").collect()]
+    assert stored[:4] == ["2015~060-099\t012", "2015~000-019\t025", "2015~220-Inf\t025", "2015~020-059\t037"]
