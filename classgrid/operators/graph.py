@@ -37,22 +37,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     labels = labels.select(F.col("a").alias("node"), "label").checkpoint(eager=True)
     for _ in range(max_rounds):
         # Smallest label among the node and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
+        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
+            F.min("label").alias("offer")
         )
-        stepped = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        stepped = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
         # Pointer jumping: take the label of the node's label.
         target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = stepped.join(target, "label", "left").select(
-            "node", F.least("label", F.coalesce("jump", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = (
+            stepped.join(target, "label", "left")
+            .select("node", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
+            .checkpoint(eager=True)
+        )
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
