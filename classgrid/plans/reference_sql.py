@@ -251,12 +251,17 @@ DUPLICATE_ROOM_LISTINGS_SQL = """SELECT hall, room, count(*) AS n_listings, list
 FROM rooms GROUP BY hall, room HAVING count(*) >= 2"""
 
 IDLE_ROOMS_BY_TERM_SQL = f"""{_DAILY}, used AS (
-  SELECT DISTINCT t.semester_id, {S.trim(S.piece('u.location', 0))} AS hall, {S.trim(S.piece('u.location', 1))} AS room
-  FROM usage u JOIN terms t ON u.semester = t.semester
+  SELECT hall, room, list(DISTINCT semester_id) AS used_terms FROM (
+    SELECT t.semester_id, {S.trim(S.piece('u.location', 0))} AS hall, {S.trim(S.piece('u.location', 1))} AS room
+    FROM usage u JOIN terms t ON u.semester = t.semester
+  ) GROUP BY hall, room
 ), inv AS (SELECT DISTINCT hall, room FROM rooms)
-SELECT t.semester_id, i.hall, i.room FROM terms t CROSS JOIN inv i
-WHERE NOT EXISTS (
-  SELECT 1 FROM used u WHERE u.semester_id = t.semester_id AND u.hall = i.hall AND u.room = i.room
+SELECT semester_id, hall, room FROM (
+  SELECT i.hall, i.room, unnest(list_filter(
+    (SELECT list(semester_id) FROM terms),
+    lambda x: NOT list_contains(coalesce(u.used_terms, []::VARCHAR[]), x)
+  )) AS semester_id
+  FROM inv i LEFT JOIN used u ON i.hall = u.hall AND i.room = u.room
 )"""
 
 CLEAN_SECTIONS_TABLE_SQL = f"""WITH {_SCHED}
@@ -315,10 +320,12 @@ FROM kept k JOIN terms t ON k.semester_id = t.semester_id GROUP BY k.semester_id
 
 CROSS_LISTED_GROUPS_SQL = f"""WITH RECURSIVE {_SCHED}, {_sections(P1)},
 pairs AS (SELECT DISTINCT semester, location, days, time_slot, course_name FROM sec),
-links AS (
-  SELECT DISTINCT a.course_name AS x, b.course_name AS y
-  FROM pairs a JOIN pairs b USING (semester, location, days, time_slot) WHERE a.course_name <> b.course_name
+hubs AS (SELECT semester, location, days, time_slot, min(course_name) AS hub FROM pairs GROUP BY ALL),
+star AS (
+  SELECT DISTINCT p.course_name AS x, h.hub AS y
+  FROM pairs p JOIN hubs h USING (semester, location, days, time_slot) WHERE p.course_name <> h.hub
 ),
+links AS (SELECT x, y FROM star UNION SELECT y, x FROM star),
 reach(node, label) AS (
   SELECT DISTINCT x, x FROM links
   UNION
