@@ -172,16 +172,19 @@ def start_latest_sections(
     checkpoint_dir: str,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Merge every arriving batch into the latest-version section table at ``table_path``.
 
     A line replaces a section's row only if it arrived later, or at the same
     time with a greater line id, so batch sizes and replays do not matter.
+    ``buckets`` splits each term of the table by section hash, so frequent
+    small batches rewrite only the buckets they touch.
     """
     versions = section_versions(parse_schedule_lines(line_stream(spark, source_dir, max_files_per_trigger)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table_path, batch)
+        merge_latest(batch.sparkSession, table_path, batch, buckets)
 
     return _start(versions, checkpoint_dir, merge, "append", trigger, "latest_sections")
 
