@@ -11,17 +11,19 @@ from classgrid.functions.text import col_
 BAND_EDGES = (20, 60, 100, 140, 180, 220)
 
 
+# Labels of the default bands, smallest first, as the reports write them.
+BAND_LABELS = ("000-019", "020-059", "060-099", "100-139", "140-179", "180-219", "220-Inf")
+
+
 def band_labels(edges: tuple[int, ...] = BAND_EDGES) -> tuple[str, ...]:
     """Labels of the bands the edges cut: zero-padded ``low-high``, the last ``low-Inf``."""
+    if tuple(edges) == BAND_EDGES:
+        return BAND_LABELS
     lows = (0, *edges)
     labels = [f"{lo:03d}-{hi - 1:03d}" for lo, hi in zip(lows, edges)]
     return (*labels, f"{edges[-1]:03d}-Inf")
 
 
-# The default labels: 000-019, 020-059, 060-099, 100-139, 140-179, 180-219, 220-Inf.
-BAND_LABELS = band_labels()
-
-
 def size_band(enrolled: Column | str, zero: str = "top", edges: tuple[int, ...] = BAND_EDGES) -> Column:
     """The band label of an enrollment; negative enrollments get null.
 

@@ -47,6 +47,7 @@ def test_single_rule_filters(spark):
 def test_band_labels_follow_the_edges():
     assert BAND_LABELS == ("000-019", "020-059", "060-099", "100-139", "140-179", "180-219", "220-Inf")
     assert band_labels((10, 100)) == ("000-009", "010-099", "100-Inf")
+    assert band_labels((20, 60, 100, 140, 180, 221))[:-1] == BAND_LABELS[:5] + ("180-220",)
 
 
 def test_band_shares_equal_histogram_and_window(spark, sf_small):
