@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from classgrid.functions.text import hall_of, room_of
 from classgrid.operators.cleaning import P3, P5, accept
@@ -24,29 +25,56 @@ def _rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "rooms")
 
 
-def room_seat_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per inventoried room with known seats: sections hosted, how many exceeded the seats, peak enrollment.
-
-    A room listed twice takes its greatest known seat count.
-    """
+def _enrollment_against_seats(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    """Hall-profile lines counted per ``keys`` and enrollment, joined to each room's greatest known seats."""
     lines = split_location(accept(schedule(spark, data_dir), P5)).withColumn(
         "enrolled", F.col("enrolled").try_cast("int")
     )
-    per_value = lines.groupBy("hall", "room", "enrolled").agg(F.count(F.lit(1)).alias("n"))
+    per_value = lines.groupBy(*keys, "enrolled").agg(F.count(F.lit(1)).alias("n"))
     seats = (
         _rooms(spark, data_dir)
         .where(F.col("seats").isNotNull())
         .groupBy("hall", "room")
         .agg(F.max("seats").alias("seats"))
     )
-    joined = per_value.join(seats, ["hall", "room"])
+    return per_value.join(seats, ["hall", "room"])
+
+
+def _over_seats(n: str = "n"):
+    return F.sum(F.when(F.col("enrolled") > F.col("seats"), F.col(n)).otherwise(0))
+
+
+def room_seat_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inventoried room with known seats: sections hosted, how many exceeded the seats, peak enrollment.
+
+    A room listed twice takes its greatest known seat count.
+    """
+    joined = _enrollment_against_seats(spark, data_dir, ["hall", "room"])
     return joined.groupBy("hall", "room", "seats").agg(
         F.sum("n").alias("n_lines"),
-        F.sum(F.when(F.col("enrolled") > F.col("seats"), F.col("n")).otherwise(0)).alias("n_over"),
+        _over_seats().alias("n_over"),
         F.max("enrolled").alias("peak_enrolled"),
     )
 
 
+def room_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per semester and inventoried room: lines whose enrollment exceeds the room's seats, and their share.
+
+    Ranks rooms by overflow within a term (``overflow_rank`` 1 is the room with
+    the greatest share of over-full sections; equal shares share a rank) so a
+    planner can see which rooms are too small for what they host. Seats are the
+    room's greatest listing, as in ``room_seat_fit``; lines with an enrollment
+    that is not a number count toward ``n_lines`` but never as over-full.
+    """
+    joined = _enrollment_against_seats(spark, data_dir, ["semester", "hall", "room"])
+    per_room = joined.groupBy("semester", "hall", "room", "seats").agg(
+        F.sum("n").alias("n_lines"), _over_seats().alias("n_over")
+    )
+    share = per_room.withColumn("over_share", F.col("n_over") / F.col("n_lines"))
+    by_term = Window.partitionBy("semester").orderBy(F.col("over_share").desc())
+    return share.withColumn("overflow_rank", F.dense_rank().over(by_term))
+
+
 def rooms_missing_from_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms named by hall-profile lines that the inventory does not list, with their line counts.
 

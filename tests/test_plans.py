@@ -66,7 +66,10 @@ def test_size_report_has_one_shuffle_before_the_result(spark, sf_small):
 
 
 def test_lines_never_shuffle_into_a_join(spark, sf_small):
-    for query in (inventory.room_seat_fit, inventory.rooms_missing_from_inventory, audits.late_files):
+    for query in (
+        inventory.room_seat_fit, inventory.room_capacity_pressure, inventory.rooms_missing_from_inventory,
+        audits.late_files,
+    ):
         plan = plan_text(query(spark, sf_small))
         # Either the small table is broadcast to the lines, or the lines are aggregated first.
         if "SortMergeJoin" in plan:
