@@ -1,17 +1,17 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Labels only decrease, so the
-loop ends when a round changes nothing, with every node labelled by the
-smallest node of its component. Pointer jumping halves the remaining
-distance to that node in each round, so the number of rounds grows with
-the logarithm of a component's diameter rather than with the diameter.
-
-Each round is a few joins and one grouping, all distributed; the labels
-are checkpointed to the shared checkpoint folder every round, so the plan
-does not grow with the number of rounds and a lost executor only repeats
-one round.
+Two steps alternate until the edges stop changing. The large-star step hangs
+every node's larger neighbours on the smallest node it knows; the small-star
+step does the same for its smaller neighbours and itself. Both keep the
+components as they are, and in the end every node hangs directly on the
+smallest node of its component. Few rounds are needed even for long chains,
+in whatever order the names run along them.
+
+Each step is a grouped minimum and one join. The nodes that many others hang
+on are spread over ``SPREAD`` join keys, so a component that holds much of the
+graph does not meet in one task. Edges are checkpointed to the shared folder
+after every round, so the plan does not grow and a lost executor repeats one
+round at most.
 """
 
 from __future__ import annotations
@@ -21,38 +21,41 @@ from pyspark.sql import functions as F
 
 from classgrid.session import checkpoint_root
 
+SPREAD = 16
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Edges run from a larger ``a`` to a smaller ``b``; each ``b`` is replaced by the smallest node it knows."""
+    # A node's smallest neighbour is below it only if the node has an edge of its own to a smaller one.
+    lower = edges.groupBy("a").agg(F.min("b").alias("least"))
+    spread = lower.select(F.col("a").alias("b"), "least", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    parted = edges.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(SPREAD)).cast("int"))
+    return parted.join(spread, ["b", "part"], "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are hung on the smallest of these."""
+    lower = edges.groupBy("a").agg(F.min("b").alias("least"))
+    others = edges.join(lower, "a").where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return lower.select("a", F.col("least").alias("b")).unionByName(others).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of ``edges``; ``component`` is the component's smallest node.
 
-    ``edges`` holds one row per edge; direction and repeats do not matter.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
+    ``edges`` holds one row per edge; direction and repeats do not matter, and
+    an edge from a node to itself only names the node.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-    labels = labels.select(F.col("a").alias("node"), "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # Smallest label among the node and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("offer")
-        )
-        stepped = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        # Pointer jumping: take the label of the node's label.
-        target = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = (
-            stepped.join(target, "label", "left")
-            .select("node", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    checkpoint_root(edges.sparkSession)
+    named = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct().checkpoint()
+    links, before = named.where("a <> b"), None
+    while True:
+        # The edges are a set, so their number and the sum of their hashes tell whether it changed.
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before, links = state, _small_star(_large_star(links)).checkpoint()
+    hung = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    # Nodes that hang on no other are the smallest of their components.
+    nodes = named.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(hung, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
