@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgrid.llm.words import mix, slices, split_words
+from classgrid.llm.words import LOWER, mix, slices, split_words
 from classgrid.operators.graph import connected_components
 from classgrid.session import checkpoint_root, work_path
 from classgrid.sources.tables import table
@@ -35,7 +35,7 @@ SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<lo
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted hashes; a text of fewer words is one shingle, a wordless one none."""
-    words = split_words(texts, lower=True)
+    words = split_words(texts, LOWER)
     at = words.fitting(SHINGLE_WORDS)
     hashes, cuts = words.runs(SHINGLE_WORDS, at), np.searchsorted(at, words.first)
     sets = [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]

@@ -24,6 +24,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
+# As LOWER, with ASCII signs as white space.
+LOWER_UNSIGNED = np.where([x < 128 and not chr(x).isalnum() for x in range(256)], np.uint8(0x20), LOWER)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -100,11 +102,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of a text column; ``lower`` maps A-Z to a-z first."""
+def split_words(texts: pa.Array, letters: np.ndarray | None = None) -> Words:
+    """All words of a text column; ``letters`` gives what each byte counts as, such as ``LOWER``."""
     data, offsets = text_bytes(texts)
-    if lower:
-        data = LOWER[data]
+    if letters is not None:
+        data = letters[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~SPACE[data]
     begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
