@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classgrid.llm.words import pack_ints, unpack_ints
+from classgrid.llm.words import mix, pack_ints, unpack_ints
 
 PARCEL = 1_000_000
 BUCKET_BYTES = 16_000_000
@@ -53,45 +53,56 @@ def _parcels(found: list[Found], buckets: int, key_bytes: int) -> Iterator[pa.Re
     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
-def _answers(group: pa.Table, key_type: type) -> pa.Table:
-    """``doc_id, places`` of the keys of one bucket that occur more than once."""
-    keys, many, docs, places = [], [], [], []
-    settled_docs, settled_places = [], []
-    for row in group.to_batches():
-        for k, m, d, p in zip(*(row.column(x).to_pylist() for x in ("keys", "repeated", "docs", "places")), strict=True):
-            own = np.frombuffer(k, key_type)
-            ids, at = unpack_ints(d, np.int64), unpack_ints(p, np.int32)
-            if len(own):
-                keys.append(own)
-                many.append(np.unpackbits(np.frombuffer(m, np.uint8), count=len(own)).astype(bool))
-                docs.append(ids)
-                places.append(at)
-            else:
-                settled_docs.append(ids)
-                settled_places.append(at)
-    if keys:
-        keys, many, docs, places = map(np.concatenate, (keys, many, docs, places))
+def _answers(group: pa.Table, key_type: type, buckets: int) -> pa.Table:
+    """The places of one bucket's repeated keys, packed by the bucket of their document."""
+    keys, many, docs, places = [np.zeros(0, key_type)], [np.zeros(0, bool)], [], []
+    settled = []
+    for k, m, d, p in zip(*(group.column(x).to_pylist() for x in ("keys", "repeated", "docs", "places")), strict=True):
+        own = np.frombuffer(k, key_type)
+        found = unpack_ints(d, np.int64), unpack_ints(p, np.int32)
+        if len(own):
+            keys.append(own)
+            many.append(np.unpackbits(np.frombuffer(m, np.uint8), count=len(own)).astype(bool))
+            docs.append(found[0])
+            places.append(found[1])
+        else:
+            settled.append(found)
+    keys, many = np.concatenate(keys), np.concatenate(many)
+    if len(keys):
         order = np.argsort(keys)
-        keys = keys[order]
-        same = keys[1:] == keys[:-1]
-        again = np.zeros(len(keys), bool)
+        again = many[order]
+        same = keys[order[1:]] == keys[order[:-1]]
         again[1:] |= same
         again[:-1] |= same
-        hit = order[again | many[order]]
-        settled_docs.append(docs[hit])
-        settled_places.append(places[hit])
-    docs, places = np.concatenate(settled_docs), np.concatenate(settled_places)
+        settled.append((np.concatenate(docs)[order[again]], np.concatenate(places)[order[again]]))
+    docs, places = (np.concatenate(x) for x in zip(*settled, strict=True))
+    bucket = (mix(docs.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((docs, bucket))
+    parts = [order[a:b] for a, b in _stretches(bucket[order])]
+    columns = [bucket[[x[0] for x in parts]] if parts else [], [pack_ints(docs[x]) for x in parts], [pack_ints(places[x]) for x in parts]]
+    kinds = (pa.int64(), pa.binary(), pa.binary())
+    return pa.table([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["bucket", "docs", "places"])
+
+
+def _stretches(values: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each stretch of equal values."""
+    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return list(zip([0, *cuts], [*cuts, len(values)], strict=True)) if len(values) else []
+
+
+def _by_document(group: pa.Table) -> pa.Table:
+    """One row per document from the answers of all buckets."""
+    docs = np.concatenate([unpack_ints(x, np.int64) for x in group.column("docs").to_pylist()])
+    places = np.concatenate([unpack_ints(x, np.int32) for x in group.column("places").to_pylist()])
     order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order]
-    heads = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)) if len(docs) else np.zeros(0, np.int64)
-    blobs = [places[a:b].tobytes() for a, b in zip(heads, [*heads[1:], len(docs)], strict=True)] if len(heads) else []
-    return pa.table({"doc_id": pa.array(docs[heads], pa.int64()), "places": pa.array(blobs, pa.binary())})
+    parts = [order[a:b] for a, b in _stretches(docs[order])]
+    return pa.table({"doc_id": docs[[x[0] for x in parts]], "places": pa.array([places[x].tobytes() for x in parts], pa.binary())})
 
 
 def repeated_places(
     rows: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Found]], buckets: int, key_bytes: int = 8
 ) -> DataFrame:
-    """``doc_id, places``: one row per document with repeated keys; ``places`` is a list of packed 32-bit positions.
+    """``doc_id, places``: one row per document with repeated keys; ``places`` holds their positions as 32-bit integers.
 
     ``find`` yields (keys, doc ids, positions) arrays for an Arrow batch of
     ``rows``. With ``key_bytes=4`` only the low half of a key is compared
@@ -112,8 +123,8 @@ def repeated_places(
             yield from _parcels(held, buckets, key_bytes)
 
     def answer(group: pa.Table) -> pa.Table:
-        return _answers(group, np.uint32 if key_bytes == 4 else np.uint64)
+        return _answers(group, np.uint32 if key_bytes == 4 else np.uint64, buckets)
 
     parcels = rows.mapInArrow(ask, PARCEL_SCHEMA)
-    answers = parcels.groupBy("bucket").applyInArrow(answer, "doc_id long, places binary")
-    return answers.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    answers = parcels.groupBy("bucket").applyInArrow(answer, "bucket long, docs binary, places binary")
+    return answers.groupBy("bucket").applyInArrow(_by_document, "doc_id long, places binary")

@@ -37,10 +37,10 @@ def _period(window: int) -> int:
 def _marked(words: Words, lists: pa.Array, before: int, after: int) -> np.ndarray:
     """Words within ``before`` words ahead of or ``after`` words behind a listed position of their own text."""
     edges = np.zeros(len(words.hashes) + 1, np.int32)
-    for i, blobs in enumerate(lists.to_pylist()):
-        if blobs:
+    for i, places in enumerate(lists.to_pylist()):
+        if places:
             a, b = words.first[i], words.first[i + 1]
-            at = np.frombuffer(b"".join(blobs), np.int32) + a
+            at = np.frombuffer(places, np.int32) + a
             at = at[at < b]
             np.add.at(edges, np.maximum(at - before, a), 1)
             np.add.at(edges, np.minimum(at + after + 1, b), -1)
@@ -89,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     repeated = repeated_places(near, windows, buckets)
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     known = texts.join(repeated.hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, "places")
-    unknown = docs.where(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("array<binary>"))
+    unknown = docs.where(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("binary"))
     return known.unionByName(unknown).mapInArrow(cut, schema)
 
 
