@@ -26,11 +26,12 @@ from classgrid.sources.tables import table
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BINS, BANDS, BAND_ROWS = 256, 32, 4
+BANDS, BAND_ROWS = 32, 4
+SKETCH_BINS, FIRST_BINS = 1024, 256
 PART_MEMBERS = 2_000
-# Linked documents agree in three quarters of their bins on average; this is four standard deviations less.
-LEAST_AGREEMENT = 164
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
+# Linked documents agree in three quarters of their bins on average; these are four standard deviations less.
+LEAST_FIRST, LEAST_AGREEMENT = 164, 712
+SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -46,18 +47,18 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def signatures(sets: list[np.ndarray], n_bins: int = BANDS * BAND_ROWS) -> np.ndarray:
     """One-permutation MinHash values of sets that are not empty, with every empty bin filled from another."""
-    values, filled = np.zeros((len(sets), BINS), np.uint64), np.zeros((len(sets), BINS), bool)
+    values, filled = np.zeros((len(sets), n_bins), np.uint64), np.zeros((len(sets), n_bins), bool)
     for i, hashes in enumerate(sets):
-        bins = (hashes >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+        bins = (hashes >> np.uint64(64 - n_bins.bit_length() + 1)).astype(np.int64)
         first = np.flatnonzero(np.diff(bins, prepend=-1))  # hashes are sorted, so a bin begins with its smallest
         values[i, bins[first]], filled[i, bins[first]] = hashes[first], True
     rows, columns = np.nonzero(~filled)
     tries = 0
     while len(rows):
         tries += 1
-        source = (mix(columns.astype(np.uint64) + np.uint64(BINS * tries)) % np.uint64(BINS)).astype(np.int64)
+        source = (mix(columns.astype(np.uint64) + np.uint64(n_bins * tries)) % np.uint64(n_bins)).astype(np.int64)
         found = filled[rows, source]
         values[rows[found], columns[found]] = values[rows[found], source[found]]
         rows, columns = rows[~found], columns[~found]
@@ -66,7 +67,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_keys(values: np.ndarray) -> np.ndarray:
     """One key for each of ``BANDS`` bands of ``BAND_ROWS`` signature values."""
-    bands = values[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
+    bands = values.reshape(-1, BANDS, BAND_ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :]
     for i in range(BAND_ROWS):
         keys = mix(keys * np.uint64(31) + bands[:, :, i])
@@ -78,14 +79,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             sets = shingle_sets(part.column("text"))
             own = [i for i, x in enumerate(sets) if len(x)]
-            keys, bands, sketches = ([None] * len(sets) for _ in range(3))
-            values = signatures([sets[i] for i in own])
-            for i, row, sketch in zip(own, band_keys(values), values.astype(np.uint8), strict=True):
+            keys, bands = [None] * len(sets), [None] * len(sets)
+            for i, row in zip(own, band_keys(signatures([sets[i] for i in own])), strict=True):
                 # Sums of two scramblings and the size tell sets apart.
                 keys[i] = np.array([len(sets[i]), sets[i].sum(), mix(sets[i] ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
-                bands[i], sketches[i] = row, sketch.tobytes()
-            columns = [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+                bands[i] = row
+            columns = [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +117,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = spark.read.parquet(f"{folder}/signatures")
 
     # Equal sets are one class, named by its smallest id; only classes are compared.
-    classes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    classes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"))
     entries = classes.select("a", F.explode("bands").alias("bucket"))
     entries.write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
@@ -132,8 +132,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # First every member with its bucket's centre, then whoever that has left apart.
     _confirmed(members.where("a <> b").select("a", "b").distinct(), texts).write.parquet(f"{folder}/links/round=0")
     groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
-    sketches = classes.select("a", "sketch")
-    _confirmed(_left_apart(members, groups, sketches), texts).write.parquet(f"{folder}/links/round=1")
+    _confirmed(_left_apart(members, groups, texts), texts).write.parquet(f"{folder}/links/round=1")
     groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
     return _labelled(signed, classes, groups)
 
@@ -145,7 +144,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text", "other_text").mapInArrow(_confirm, "a long, b long")
 
 
-def _left_apart(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs from one bucket but different groups whose sketches agree almost as much as those of linked documents.
 
     Large buckets are compared in parts of about ``PART_MEMBERS`` against each
@@ -158,16 +157,27 @@ def _left_apart(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> D
     own, other = F.pmod(F.xxhash64("a"), F.col("parts")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     parted = placed.join(divided, "bucket").select("a", "bucket", "component", own.alias("own"), other.alias("other"))
     blocks = parted.select("a", "bucket", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    sketches = texts.join(parted.select(F.col("a").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "a long, sketch binary")
     found = blocks.join(sketches, "a").groupBy("bucket", "one", "two").applyInArrow(_alike, "a long, b long")
     return found.distinct()
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A long signature of each text, one byte per bin."""
+    for batch in batches:
+        for part in slices(batch):
+            values = signatures(shingle_sets(part.column("text")), SKETCH_BINS).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([x.tobytes() for x in values], pa.binary())], ["a", "sketch"])
+
+
 def _alike(block: pa.Table) -> pa.Table:
     ids, component = block.column("a").to_numpy(), block.column("component").to_numpy()
-    sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+    sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BINS)
+    first = np.ascontiguousarray(sketch[:, :FIRST_BINS])
     one, two = [], []
     for i in range(len(ids) - 1):
         later = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        later = later[(first[later] == first[i]).sum(axis=1) >= LEAST_FIRST]
         later = later[(sketch[later] == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT]
         one.append(np.maximum(ids[later], ids[i]))
         two.append(np.minimum(ids[later], ids[i]))
