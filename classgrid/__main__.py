@@ -5,7 +5,7 @@ Run with ``python -m classgrid`` (or submit a script that calls ``main``):
     python -m classgrid daily --input exports/ --output reports/daily
     python -m classgrid department --input dept_exports/ --output reports/dept --zero lowest
     python -m classgrid reports --schedule exports/ --dept dept_exports/ --output reports/
-    python -m classgrid quarantine --input exports/ --quarantine q/ --clean clean/
+    python -m classgrid quarantine --input exports/ --output judged/
 
 Inputs are folders (or files) of raw export lines; every job fails if an
 output folder exists. The Spark session comes from the launcher's settings.
@@ -40,10 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--schedule", required=True)
     p.add_argument("--dept", required=True)
     p.add_argument("--output", required=True)
-    p = sub.add_parser("quarantine", help="split lines into quarantine and clean folders")
+    p = sub.add_parser("quarantine", help="split lines into rejected and accepted ones")
     p.add_argument("--input", required=True)
-    p.add_argument("--quarantine", required=True)
-    p.add_argument("--clean", required=True)
+    p.add_argument("--output", required=True)
     p.add_argument("--layout", choices=("schedule", "dept"), default="schedule")
     return parser
 
@@ -68,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "reports":
         report_text.run_reports(spark, args.schedule, args.dept, args.output)
     elif args.job == "quarantine":
-        lines.run_quarantine(spark, read_text_lines(spark, args.input), args.quarantine, args.clean, args.layout)
+        lines.run_quarantine(read_text_lines(spark, args.input), args.output, args.layout)
 
 
 if __name__ == "__main__":

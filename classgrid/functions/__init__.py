@@ -1,33 +1 @@
 """Column expressions: field rules, weekday patterns and size bands."""
-
-from classgrid.functions.bands import BAND_LABELS, size_band
-from classgrid.functions.days import WEEK, day_letters
-from classgrid.functions.text import (
-    hall_of,
-    has_piece,
-    is_int,
-    piece,
-    pieces,
-    room_of,
-    room_rule,
-    starts_with_any,
-    to_int,
-    trim_text,
-)
-
-__all__ = [
-    "BAND_LABELS",
-    "WEEK",
-    "day_letters",
-    "hall_of",
-    "has_piece",
-    "is_int",
-    "piece",
-    "pieces",
-    "room_of",
-    "room_rule",
-    "size_band",
-    "starts_with_any",
-    "to_int",
-    "trim_text",
-]

@@ -44,18 +44,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """``node, component`` for every node of ``edges``; ``component`` is the component's smallest node.
 
     ``edges`` holds one row per edge; direction and repeats do not matter, and
-    an edge from a node to itself only names the node.
+    edges from a node to itself are left out.
     """
     checkpoint_root(edges.sparkSession)
-    named = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).distinct().checkpoint()
-    links, before = named.where("a <> b"), None
+    links = edges.where(F.col(src) != F.col(dst)).select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+    links, before = links.distinct().checkpoint(), None
     while True:
         # The edges are a set, so their number and the sum of their hashes tell whether it changed.
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before, links = state, _small_star(_large_star(links)).checkpoint()
-    hung = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    # Nodes that hang on no other are the smallest of their components.
-    nodes = named.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return nodes.join(hung, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    smallest = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(smallest)

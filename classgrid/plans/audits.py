@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classgrid.operators.cleaning import P1, P2, P3, P5, accept, accepted, with_rule_inputs
 from classgrid.session import utc_date
 from classgrid.sources.lines import line_text, parse_schedule_lines
-from classgrid.sources.tables import line_table, table
+from classgrid.sources.tables import table
 
 
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def file_semester_id(file_name: Column) -> Column:
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: its lines, how many each profile accepts, carriage returns, arrival."""
-    raw = line_table(spark, data_dir, "schedule_lines").withColumn("has_cr", F.col("value").endswith("\r"))
+    raw = table(spark, data_dir, "schedule_lines").withColumn("has_cr", F.col("value").endswith("\r"))
     return with_rule_inputs(parse_schedule_lines(raw)).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[F.count_if(accepted(p)).alias(f"n_{p.name.lower()}") for p in (P1, P2, P3, P5)],
@@ -89,7 +89,7 @@ def term_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     left out. Lines are counted per (term, arrival date) before they meet
     the small calendar table.
     """
-    kept = accept(parse_schedule_lines(line_table(spark, data_dir, "schedule_lines")), P5)
+    kept = accept(parse_schedule_lines(table(spark, data_dir, "schedule_lines")), P5)
     per_day = kept.groupBy("semester_id", utc_date(F.col("arrived_at")).alias("arrived_on")).agg(
         F.count(F.lit(1)).alias("n")
     )

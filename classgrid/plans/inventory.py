@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from classgrid.functions.text import hall_of, room_of
-from classgrid.operators.cleaning import P3, P5, accept
+from classgrid.operators.cleaning import P3, P5, Profile, accept
 from classgrid.operators.transforms import split_location
 from classgrid.plans.lines import schedule
 from classgrid.plans.usage import room_day_usage
@@ -25,9 +25,9 @@ def _rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "rooms")
 
 
-def _enrollment_against_seats(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    """Hall-profile lines counted per ``keys`` and enrollment, joined to each room's greatest known seats."""
-    lines = split_location(accept(schedule(spark, data_dir), P5)).withColumn(
+def _enrollment_against_seats(spark: SparkSession, data_dir: str, keys: list[str], profile: Profile) -> DataFrame:
+    """Lines accepted under ``profile`` counted per ``keys`` and enrollment, joined to each room's greatest known seats."""
+    lines = split_location(accept(schedule(spark, data_dir), profile)).withColumn(
         "enrolled", F.col("enrolled").try_cast("int")
     )
     per_value = lines.groupBy(*keys, "enrolled").agg(F.count(F.lit(1)).alias("n"))
@@ -49,7 +49,7 @@ def room_seat_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A room listed twice takes its greatest known seat count.
     """
-    joined = _enrollment_against_seats(spark, data_dir, ["hall", "room"])
+    joined = _enrollment_against_seats(spark, data_dir, ["hall", "room"], P5)
     return joined.groupBy("hall", "room", "seats").agg(
         F.sum("n").alias("n_lines"),
         _over_seats().alias("n_over"),
@@ -58,15 +58,14 @@ def room_seat_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per semester and inventoried room: lines whose enrollment exceeds the room's seats, and their share.
+    """Per semester and inventoried room: hall-profile lines whose enrollment exceeds the room's seats, and their share.
 
     Ranks rooms by overflow within a term (``overflow_rank`` 1 is the room with
     the greatest share of over-full sections; equal shares share a rank) so a
     planner can see which rooms are too small for what they host. Seats are the
-    room's greatest listing, as in ``room_seat_fit``; lines with an enrollment
-    that is not a number count toward ``n_lines`` but never as over-full.
+    room's greatest listing, as in ``room_seat_fit``.
     """
-    joined = _enrollment_against_seats(spark, data_dir, ["semester", "hall", "room"])
+    joined = _enrollment_against_seats(spark, data_dir, ["semester", "hall", "room"], P3)
     per_room = joined.groupBy("semester", "hall", "room", "seats").agg(
         F.sum("n").alias("n_lines"), _over_seats().alias("n_over")
     )

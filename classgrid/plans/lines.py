@@ -6,7 +6,6 @@ line tables, so a data team can inspect exactly which lines a rule keeps.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,27 +19,27 @@ from classgrid.sources.lines import (
     parse_dept_lines as parse_dept,
     parse_schedule_lines as parse_schedule,
 )
-from classgrid.sources.tables import line_table
+from classgrid.sources.tables import table
 
 
 def schedule_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw schedule lines of a data folder (column ``value``)."""
-    return line_table(spark, data_dir, "schedule_lines").select("value")
+    return table(spark, data_dir, "schedule_lines").select("value")
 
 
 def dept_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw departmental lines of a data folder (column ``value``)."""
-    return line_table(spark, data_dir, "dept_lines").select("value")
+    return table(spark, data_dir, "dept_lines").select("value")
 
 
 def schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed schedule lines of a data folder, with their table columns."""
-    return parse_schedule(line_table(spark, data_dir, "schedule_lines"))
+    return parse_schedule(table(spark, data_dir, "schedule_lines"))
 
 
 def dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed departmental lines of a data folder, with their table columns."""
-    return parse_dept(line_table(spark, data_dir, "dept_lines"))
+    return parse_dept(table(spark, data_dir, "dept_lines"))
 
 
 def parse_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,38 +119,29 @@ def dept_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits the schedule lines into quarantine and clean folders; returns the quarantine rows.
+    """Splits the schedule lines into rejected and accepted ones; returns the rejected as stored.
 
-    One row per rejected (line, profile) with the first failed rule, read
-    back from the quarantine folder the job wrote.
+    One row per rejected (line, profile) with the first failed rule.
     """
-    quarantine, clean = work_path(spark, "quarantine"), work_path(spark, "clean")
-    run_quarantine(spark, line_table(spark, data_dir, "schedule_lines"), quarantine, clean, "schedule")
-    return spark.read.parquet(quarantine).select("line_id", "profile", "reason")
+    path = work_path(spark, "quarantine")
+    run_quarantine(table(spark, data_dir, "schedule_lines"), path, "schedule")
+    return read_quarantine(spark, path).select("line_id", "profile", "reason")
 
 
 def quarantine_dept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits the departmental lines into quarantine and clean folders; returns the quarantine rows."""
-    quarantine, clean = work_path(spark, "dept-quarantine"), work_path(spark, "dept-clean")
-    run_quarantine(spark, line_table(spark, data_dir, "dept_lines"), quarantine, clean, "dept")
-    return spark.read.parquet(quarantine).select("line_id", "profile", "reason")
-
-
-def run_quarantine(
-    spark: SparkSession,
-    lines: DataFrame,
-    quarantine_path: str,
-    clean_path: str,
-    layout: str = "schedule",
-) -> None:
-    """Split delivered lines into a quarantine folder and a clean folder per profile.
-
-    The quarantine folder holds every rejected (line, profile) with its
-    reason and the line's parsed fields; the clean folder holds the accepted
-    parsed lines, partitioned by ``profile``. Each line is parsed and judged
-    once: the judged lines (one row per line, one reason column per profile)
-    are persisted for the two writes, and a lost block is rebuilt from the
-    short scan-and-parse lineage.
+    """Splits the departmental lines into rejected and accepted ones; returns the rejected as stored."""
+    path = work_path(spark, "dept-quarantine")
+    run_quarantine(table(spark, data_dir, "dept_lines"), path, "dept")
+    return read_quarantine(spark, path).select("line_id", "profile", "reason")
+
+
+def run_quarantine(lines: DataFrame, path: str, layout: str = "schedule") -> None:
+    """Judge delivered lines under every profile and store them under ``path``; fails if it exists.
+
+    The folder ``outcome=rejected`` holds every rejected (line, profile) with
+    its reason, and ``outcome=accepted`` the accepted ones, each partitioned by
+    ``profile`` and with the line's parsed fields. Lines are read, parsed and
+    judged once, and written by one job.
     """
     if layout == "schedule":
         parsed, profiles, fields = parse_schedule(lines), C.SCHEDULE_PROFILES, SCHEDULE_FIELDS
@@ -160,22 +150,18 @@ def run_quarantine(
     else:
         raise ValueError(f"layout must be 'schedule' or 'dept', not {layout!r}")
     keep = [c for c in parsed.columns if c in ("line_id", "file_name", "arrived_at")] + ["n_fields", *fields]
-    judged = C.with_reasons(parsed.select(*keep), profiles).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = C.with_reasons(parsed.select(*keep), profiles)
     verdicts = F.array(
         *[F.struct(F.lit(p.name).alias("profile"), F.col(f"reason_{p.name}").alias("reason")) for p in profiles]
     )
-    outcomes = judged.select(*keep, F.inline(verdicts))
-    try:
-        ids = [c for c in keep if c == "line_id"]
-        rest = [c for c in keep if c != "line_id"]
-        outcomes.where(F.col("reason").isNotNull()).select(*ids, "profile", "reason", *rest).write.mode(
-            "errorifexists"
-        ).parquet(quarantine_path)
-        outcomes.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").partitionBy(
-            "profile"
-        ).parquet(clean_path)
-    finally:
-        judged.unpersist()
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    outcomes = judged.select(*keep, F.inline(verdicts)).withColumn("outcome", outcome)
+    outcomes.write.mode("errorifexists").partitionBy("outcome", "profile").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str, outcome: str = "rejected") -> DataFrame:
+    """The ``rejected`` or ``accepted`` lines that :func:`run_quarantine` stored."""
+    return spark.read.parquet(path).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def bad_enrollment_values(spark: SparkSession, data_dir: str) -> DataFrame:

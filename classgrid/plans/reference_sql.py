@@ -241,13 +241,13 @@ SELECT p.hall, p.room, s.seats, count(*) AS n_lines, count(*) FILTER (WHERE p.en
        max(p.enrolled) AS peak_enrolled
 FROM p5 p JOIN seats s ON p.hall = s.hall AND p.room = s.room GROUP BY p.hall, p.room, s.seats"""
 
-ROOM_CAPACITY_PRESSURE_SQL = f"""WITH {_SCHED}, p5 AS (
-  SELECT semester, {_HALL} AS hall, {_ROOM} AS room, {_ENROLLED} AS enrolled FROM sched WHERE {S.accepted(P5)}
+ROOM_CAPACITY_PRESSURE_SQL = f"""WITH {_SCHED}, hall_lines AS (
+  SELECT semester, {_HALL} AS hall, {_ROOM} AS room, {_ENROLLED} AS enrolled FROM sched WHERE {S.accepted(P3)}
 ), seats AS (
   SELECT hall, room, max(seats) AS seats FROM rooms WHERE seats IS NOT NULL GROUP BY ALL
 ), per_room AS (
   SELECT p.semester, p.hall, p.room, s.seats, count(*) AS n_lines, count(*) FILTER (WHERE p.enrolled > s.seats) AS n_over
-  FROM p5 p JOIN seats s ON p.hall = s.hall AND p.room = s.room GROUP BY p.semester, p.hall, p.room, s.seats
+  FROM hall_lines p JOIN seats s ON p.hall = s.hall AND p.room = s.room GROUP BY p.semester, p.hall, p.room, s.seats
 )
 SELECT *, n_over / n_lines AS over_share,
        dense_rank() OVER (PARTITION BY semester ORDER BY n_over / n_lines DESC) AS overflow_rank

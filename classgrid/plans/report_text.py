@@ -141,7 +141,7 @@ def report_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_report_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines of the five report folders under ``output_dir``, tagged with the report name."""
     parts = [
-        spark.read.text(f"{output_dir.rstrip('/')}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"))
+        spark.read.text(f"{output_dir.rstrip('/')}/{name}", lineSep="\n").select(F.lit(name).alias("report"), F.col("value").alias("line"))
         for name, _ in REPORTS
     ]
     out = parts[0]
@@ -150,19 +150,6 @@ def read_report_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     return out
 
 
-def report_text(spark: SparkSession, schedule_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
-    """The five reports' text lines as one DataFrame, without writing folders."""
-    reports = all_reports(spark, schedule_lines, dept_lines)
-    parts = [
-        report_lines(reports[name], layout, sort=False).select(F.lit(name).alias("report"), "line")
-        for name, layout in REPORTS
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def write_reports(spark: SparkSession, schedule_lines: DataFrame, dept_lines: DataFrame, output_dir: str) -> None:
     """Write the five report folders under ``output_dir``; fails before writing if any exists."""
     targets = [f"{output_dir.rstrip('/')}/{name}" for name, _ in REPORTS]

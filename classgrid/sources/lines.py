@@ -38,19 +38,12 @@ DEPT_FIELDS = (
     "capacity",
 )
 
-LINE_TABLE_COLUMNS = ("line_id", "file_name", "line_no", "value", "arrived_at")
-
-
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table of delivered lines (``line_id, file_name, line_no, value, arrived_at``)."""
-    return spark.read.parquet(path)
-
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as one ``value`` row per line, plus the file each came from.
 
-    Each newline ends a line; a carriage return before it stays in ``value``
-    and the parser drops it, so Windows line ends need no special reader.
+    A newline, a carriage return or both together end a line, so files of any
+    system need no special reader.
     """
     return spark.read.text(path).select("value", F.input_file_name().alias("file_name"))
 

@@ -127,8 +127,8 @@ def parse_report_lines(lines: DataFrame, layout: str | ReportLayout) -> DataFram
 
 
 def read_report(spark: SparkSession, path: str, layout: str | ReportLayout) -> DataFrame:
-    """Load a report folder back into typed columns."""
-    return parse_report_lines(spark.read.text(path), layout)
+    """Load a report folder back into typed columns; only a newline ends a line, so labels may hold a carriage return."""
+    return parse_report_lines(spark.read.text(path, lineSep="\n"), layout)
 
 
 def _quote(sep: str) -> str:

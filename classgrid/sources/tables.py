@@ -8,24 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input splits into at most half as many tasks as cores.
-
-    Parsing and validating a line costs far more than reading it, so an input
-    that arrives as a few unsplittable files (one parquet row group each)
-    would otherwise be parsed by a few tasks while the other cores idle. An
-    input that already keeps at least half the cores busy is left as it is,
-    so a large input gets no extra shuffle. Column pruning still reaches the
-    scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
-def line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of delivered lines, spread for parsing (see :func:`spread`)."""
-    return spread(table(spark, data_dir, name))

@@ -21,8 +21,8 @@ from classgrid.operators.aggregates import band_histogram, extremes_summary
 from classgrid.operators.cleaning import P1, P5, SCHEDULE_PROFILES, accept, with_reasons
 from classgrid.operators.transforms import SECTION_KEYS
 from classgrid.plans.reports import p5_band_lines
-from classgrid.plans.sections import LATEST_SCHEMA, merge_latest, section_versions
-from classgrid.sources.partitioned import read_partitioned
+from classgrid.plans.sections import merge_latest, read_latest, section_versions
+from classgrid.sources.maintained import read_maintained
 from classgrid.session import utc_date
 from classgrid.sources.lines import SCHEDULE_FIELDS, parse_schedule_lines
 from classgrid.sources.reports import report_lines
@@ -88,7 +88,7 @@ def start_room_day_usage(
     updates = room_day_usage_updates(line_stream(spark, source_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, table_path, batch, ("semester", "day", "location"), "semester")
+        replace_rows(table_path, batch, ("semester", "day", "location"), "semester")
 
     return _start(updates, checkpoint_dir, publish, "update", trigger, "room_day_usage")
 
@@ -113,7 +113,7 @@ def start_year_band_counts(
     updates = year_band_updates(line_stream(spark, source_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, table_path, batch, ("year", "band"))
+        replace_rows(table_path, batch, ("year", "band"))
 
     return _start(updates, checkpoint_dir, publish, "update", trigger, "year_band_counts")
 
@@ -190,7 +190,7 @@ def start_latest_sections(
 
 
 def read_latest_sections(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, LATEST_SCHEMA)
+    return read_latest(spark, table_path)
 
 
 # -- on-time and late lines per term ------------------------------------------
@@ -225,7 +225,7 @@ def start_term_line_counts(
     updates = term_line_updates(line_stream(spark, source_dir, max_files_per_trigger), terms)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, table_path, batch, ("semester_id",))
+        replace_rows(table_path, batch, ("semester_id",))
 
     return _start(updates, checkpoint_dir, publish, "update", trigger, "term_line_counts")
 
@@ -260,10 +260,10 @@ def refresh_daily_room_usage_report(
 
 
 def daily_report_from_usage(spark: SparkSession, usage_path: str, avg_over: str = "distinct") -> DataFrame:
-    usage = read_partitioned(spark, usage_path, "semester string, day string, location string, meetings bigint")
+    usage = read_maintained(spark, usage_path, "semester string, day string, location string, meetings bigint")
     return extremes_summary(usage, ("semester", "day"), "meetings", "location", avg_over)
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table a streaming job maintains, columns in the schema's order."""
-    return read_partitioned(spark, path, schema)
+    return read_maintained(spark, path, schema)

@@ -8,43 +8,19 @@ replay overwrites it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classgrid.sources.partitioned import write_new, write_partitions
-from classgrid.session import path_exists, work_path
-
-
-def replace_rows(
-    spark: SparkSession,
-    table_path: str,
-    updates: DataFrame,
-    keys: tuple[str, ...],
-    partition_col: str | None = None,
-) -> None:
-    """Make ``updates`` the current rows of their keys in the table at ``table_path``.
-
-    Rows of other keys stay. With ``partition_col`` only the partitions the
-    updates touch are rewritten; without it the (small) table is rewritten
-    whole. The new contents of an existing table are staged under the
-    checkpoint folder first, so the table is never read and overwritten by
-    one job.
-    """
-    if not path_exists(spark, table_path):
-        write_new(updates, table_path, partition_col)
-        return
-    columns = updates.columns
-    current = spark.read.schema(updates.schema).parquet(table_path).select(*columns)
-    if partition_col is not None:
-        current = current.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
-    merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    staged = work_path(spark, "replace-rows")
-    write_new(merged, staged, partition_col)
-    fresh = spark.read.schema(updates.schema).parquet(staged).select(*columns)
-    if partition_col is None:
-        fresh.write.mode("overwrite").parquet(table_path)
-    else:
-        write_partitions(fresh, table_path, partition_col)
+from classgrid.sources.maintained import merge_into
+
+
+def replace_rows(table_path: str, updates: DataFrame, keys: tuple[str, ...], partition_col: str | None = None) -> None:
+    """Make ``updates`` the current rows of their keys in the table at ``table_path``; rows of other keys stay."""
+
+    def replaced(current: DataFrame, new: DataFrame) -> DataFrame:
+        return current.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+
+    merge_into(updates, table_path, replaced, partition_col)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:

@@ -44,3 +44,14 @@ def test_long_chain(spark):
     edges = list(zip(names[1:], names[:-1]))[::-1]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert set(got.values()) == {"n000"} and len(got) == 200
+
+
+def test_falling_chain_needs_few_rounds(spark, monkeypatch):
+    from classgrid.operators import graph
+
+    steps = []
+    monkeypatch.setattr(graph, "_large_star", lambda edges, step=graph._large_star: steps.append(1) or step(edges))
+    edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in reversed(range(300))]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert set(got.values()) == {"n000"} and len(got) == 301
+    assert len(steps) <= 12

@@ -114,10 +114,10 @@ def test_text_input_matches_table_input(spark, sf_small, tmp_dir):
 
 def test_quarantine_job(spark, sf_small, tmp_dir):
     lines = table(spark, sf_small, "schedule_lines")
-    L.run_quarantine(spark, lines, f"{tmp_dir}/q", f"{tmp_dir}/c")
-    quarantined = spark.read.parquet(f"{tmp_dir}/q").select("line_id", "profile", "reason")
+    L.run_quarantine(lines, f"{tmp_dir}/q")
+    quarantined = L.read_quarantine(spark, f"{tmp_dir}/q").select("line_id", "profile", "reason")
     assert rows_of_spark(quarantined) == rows_of_spark(L.schedule_rejections(spark, sf_small))
-    clean = spark.read.parquet(f"{tmp_dir}/c")
+    clean = L.read_quarantine(spark, f"{tmp_dir}/q", "accepted")
     total = lines.count()
     per_profile = {r.profile: r["count"] for r in clean.groupBy("profile").count().collect()}
     rejected = {r.profile: r["count"] for r in quarantined.groupBy("profile").count().collect()}
@@ -142,9 +142,9 @@ def test_command_line_quarantine(spark, tmp_dir):
 
     src = f"{tmp_dir}/in"
     write_text(src, "a.csv", SCHEDULE_SMALL)
-    main(["quarantine", "--input", src, "--quarantine", f"{tmp_dir}/q", "--clean", f"{tmp_dir}/c"])
-    q = spark.read.parquet(f"{tmp_dir}/q")
-    c = spark.read.parquet(f"{tmp_dir}/c")
+    main(["quarantine", "--input", src, "--output", f"{tmp_dir}/q"])
+    q = L.read_quarantine(spark, f"{tmp_dir}/q")
+    c = L.read_quarantine(spark, f"{tmp_dir}/q", "accepted")
     assert q.count() + c.count() == 4 * len(SCHEDULE_SMALL)
     assert {r.reason for r in q.collect()} >= {"fields", "placeholder", "room", "number"}
 

@@ -80,13 +80,3 @@ def test_text_readers(spark, tmp_dir):
         fh.write("20154,Fall 2015,MTH 1,Calc,MTH,Oak 1,MW,9AM,LEC,45\n")
     row = read_dept_schedule(spark, f"{tmp_dir}/d").first()
     assert (row.n_fields, row.department, row.enrolled) == (10, "MTH", "45")
-
-
-def test_spread_only_splits_narrow_inputs(spark):
-    from classgrid.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores)
-    assert spread(wide) is wide
