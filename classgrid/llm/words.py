@@ -46,7 +46,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` over 2**64; tables are kept and grow as needed."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
+        steps = np.full(1 << max(n, 1).bit_length(), base, np.uint64)
         steps[0] = 1
         table = _powers[base] = np.multiply.accumulate(steps)
     return table[:n]
