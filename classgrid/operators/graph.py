@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from classgrid.session import checkpoint_root
 
-SPREAD = 16
+SPREAD = 8
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
