@@ -157,20 +157,24 @@ def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> Data
     own, other = F.pmod(F.xxhash64("a"), F.col("parts")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     parted = placed.join(divided, "bucket").select("a", "bucket", "component", own.alias("own"), other.alias("other"))
     blocks = parted.select("a", "bucket", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    sketches = texts.join(parted.select(F.col("a").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "a long, sketch binary")
+    sketches = texts.join(parted.select(F.col("a").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "a long, sketch binary, bands binary")
     found = blocks.join(sketches, "a").groupBy("bucket", "one", "two").applyInArrow(_alike, "a long, b long")
     return found.distinct()
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A long signature of each text, one byte per bin."""
+    """A long signature of each text, one byte per bin, and the keys of its bands."""
     for batch in batches:
         for part in slices(batch):
-            values = signatures(shingle_sets(part.column("text")), SKETCH_BINS).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([x.tobytes() for x in values], pa.binary())], ["a", "sketch"])
+            sets = shingle_sets(part.column("text"))
+            rows = signatures(sets, SKETCH_BINS).astype(np.uint8), band_keys(signatures(sets))
+            columns = [pa.array([x.tobytes() for x in values], pa.binary()) for values in rows]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["a", "sketch", "bands"])
 
 
 def _alike(block: pa.Table) -> pa.Table:
+    """The likely pairs of a part of a bucket, left to the first bucket that both are in."""
+    bucket, bands = block.column("bucket")[0].as_py(), np.frombuffer(b"".join(block.column("bands").to_pylist()), np.int64).reshape(-1, BANDS)
     ids, component = block.column("a").to_numpy(), block.column("component").to_numpy()
     sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BINS)
     first = np.ascontiguousarray(sketch[:, :FIRST_BINS])
@@ -179,6 +183,7 @@ def _alike(block: pa.Table) -> pa.Table:
         later = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
         later = later[(first[later] == first[i]).sum(axis=1) >= LEAST_FIRST]
         later = later[(sketch[later] == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT]
+        later = later[bands[i][(bands[later] == bands[i]).argmax(axis=1)] == bucket]
         one.append(np.maximum(ids[later], ids[i]))
         two.append(np.minimum(ids[later], ids[i]))
     empty = np.zeros(0, np.int64)
