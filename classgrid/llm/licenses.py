@@ -100,6 +100,26 @@ def patience_align(text: Sequence, template: Sequence) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def _most_matches(at: np.ndarray, words: np.ndarray, template: np.ndarray, reach: int) -> np.ndarray:
+    """For the stretch of ``reach`` words from each place in ``at``, a bound on how many words can align.
+
+    ``words`` are the template's words found at the rising places ``at``. Each
+    counts at most as often as the template has it, so a stretch that repeats
+    a few common words is told from a license without aligning it.
+    """
+    known, counts = np.unique(template, return_counts=True)
+    order = np.argsort(words, kind="stable")
+    ranked = words[order]
+    earlier = np.arange(len(at)) - counts[np.searchsorted(known, ranked)]
+    used_up = (earlier >= 0) & (ranked[np.maximum(earlier, 0)] == ranked)
+    # A word counts for the stretches that begin after its surplus predecessor, within reach, up to itself.
+    first = np.searchsorted(at, at - reach, "right")
+    first[order[used_up]] = np.maximum(first[order[used_up]], order[earlier[used_up]] + 1)
+    change = np.bincount(first, minlength=len(at) + 1)
+    change[1:] -= 1
+    return np.cumsum(change)[:-1]
+
+
 def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataFrame:
     """``doc_id, license, first_word, last_word, coverage`` for every license found in ``docs`` (``doc_id, text``).
 
@@ -117,9 +137,8 @@ def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataF
         for name, template in templates.items():
             least = int(np.ceil(LEAST_COVERAGE * len(template)))
             at = near[np.isin(hashes[near], template)]
-            close = np.flatnonzero(at[least - 1 :] - at[: len(at) - least + 1] < REACH * len(template)) if len(at) >= least else []
             past = 0
-            for k in close:
+            for k in np.flatnonzero(_most_matches(at, hashes[at], template, REACH * len(template)) >= least):
                 start = int(at[k])
                 if start < past:
                     continue
