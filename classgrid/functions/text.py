@@ -1,13 +1,15 @@
 """Column expressions for the field rules shared by every schedule job.
 
-All of these are built-in Spark expressions, so they run inside whole-stage
-code generation and never leave the JVM.
+All but :func:`canonical_text` are built-in Spark expressions, so they run
+inside whole-stage code generation and never leave the JVM.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters that Trim removes from both ends: every code point up to U+0020
 # (space, tab, carriage return and the other control characters).
@@ -88,3 +90,14 @@ def starts_with_any(c: Column | str, prefixes: tuple[str, ...]) -> Column:
     for p in prefixes:
         test = test | norm.startswith(p)
     return F.coalesce(test, F.lit(False))
+
+
+def words(c: Column | str) -> Column:
+    """The longest runs of characters above U+0020."""
+    return F.regexp_extract_all(col_(c), F.lit(r"[^\x00-\x20]+"), 0)
+
+
+@F.pandas_udf(StringType())
+def canonical_text(texts: pd.Series) -> pd.Series:
+    """Lower-cased text in Unicode's composed form, for which Spark has no expression of its own."""
+    return texts.str.lower().str.normalize("NFC")

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from classgrid.functions.text import hall_of, room_of
+from classgrid.functions.bands import BAND_EDGES
+from classgrid.functions.days import day_letters
+from classgrid.functions.text import canonical_text, hall_of, room_of, words
 from classgrid.operators.cleaning import P3, P5, Profile, accept
 from classgrid.operators.transforms import split_location
 from classgrid.plans.lines import schedule
+from classgrid.plans.sections import latest_versions, section_versions
 from classgrid.plans.usage import room_day_usage
 from classgrid.sources.tables import table
 
@@ -161,3 +164,65 @@ def hall_day_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         "rooms_listed",
         (F.col("listed_in_use") / F.col("rooms_listed")).alias("share_in_use"),
     )
+
+
+def room_size_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term, weekday, time slot and room size: sections that need such a room against the rooms there are.
+
+    Sizes are the lower edges of the size bands. ``sections`` and ``rooms``
+    include all larger sizes, and ``shortage`` is how many sections are left
+    without a room. Seats are the room's greatest known count in that term.
+    """
+    sizes = (1, *BAND_EDGES)
+
+    def per_size(column: str, name: str):
+        return F.inline(
+            F.array(*[F.struct(F.lit(size).alias("min_seats"), F.col(f"{column}_{size}").alias(name)) for size in sizes])
+        )
+
+    def at_least(column: str) -> list:
+        return [F.count_if(F.col(column) >= size).alias(f"{column}_{size}") for size in sizes]
+
+    latest = latest_versions(section_versions(schedule(spark, data_dir)))
+    meeting = latest.select("semester_id", "time_slot", "enrolled", F.explode(F.array_distinct(day_letters("days"))).alias("day"))
+    keys = ("semester_id", "day", "time_slot")
+    needed = meeting.groupBy(*keys).agg(*at_least("enrolled")).select(*keys, per_size("enrolled", "sections"))
+    seats = table(spark, data_dir, "room_term_seats").groupBy("semester_id", "hall", "room").agg(F.max("seats").alias("seats"))
+    available = seats.groupBy("semester_id").agg(*at_least("seats")).select("semester_id", per_size("seats", "rooms"))
+    rooms = F.coalesce("rooms", F.lit(0).cast("bigint"))
+    return (
+        needed.where(F.col("sections") > 0)
+        .join(available, ["semester_id", "min_seats"], "left")
+        .select(
+            *keys,
+            "min_seats",
+            "sections",
+            rooms.alias("rooms"),
+            F.greatest(F.col("sections") - rooms, F.lit(0).cast("bigint")).alias("shortage"),
+        )
+    )
+
+
+def match_locations_to_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a location in the schedules with the inventoried room it means, if any.
+
+    The first two words of a location are compared with hall and room,
+    without regard to case, spacing and composed or decomposed accents.
+    Lines are counted per spelling first, so only distinct spellings are
+    normalized and joined. A room listed twice gives its smallest id.
+    """
+    lines = schedule(spark, data_dir).where(F.col("n_fields") >= 3)
+    spellings = lines.groupBy("location").agg(F.count(F.lit(1)).alias("n_lines"))
+    named = spellings.withColumn("_words", words(canonical_text("location")))
+    listed = (
+        _rooms(spark, data_dir)
+        .select("room_id", "hall", "room", words(canonical_text("hall")).alias("_hall"), words(canonical_text("room")).alias("_room"))
+        .where((F.size("_hall") == 1) & (F.size("_room") == 1))
+        .groupBy(F.get("_hall", F.lit(0)).alias("_hall"), F.get("_room", F.lit(0)).alias("_room"))
+        .agg(F.min(F.struct("room_id", "hall", "room")).alias("_listing"))
+    )
+    return (
+        named.withColumns({"_hall": F.get("_words", F.lit(0)), "_room": F.get("_words", F.lit(1))})
+        .join(listed, ["_hall", "_room"], "left")
+        .select("location", "n_lines", "_listing.room_id", "_listing.hall", "_listing.room")
+    )

@@ -1,7 +1,7 @@
 """Reference SQL: what each query returns, stated in DuckDB SQL over the same tables.
 
 Tables are visible to DuckDB as views named ``schedule_lines``, ``dept_lines``,
-``rooms`` and ``terms``. Tests run these next to the Spark queries and
+``rooms``, ``room_term_seats`` and ``terms``. Tests run these next to the Spark queries and
 compare the results row for row; they are a test of the Spark plans, not a
 second engine to run in production.
 """
@@ -359,3 +359,90 @@ per_hall AS (
 SELECT h.semester, h.day, h.hall, h.meetings, h.rooms_in_use, h.listed_in_use, l.rooms_listed,
        h.listed_in_use / l.rooms_listed AS share_in_use
 FROM per_hall h LEFT JOIN listed l ON h.hall = l.hall"""
+
+
+_HISTORY_KEYS = "semester_id, course_num, location, days, time_slot"
+
+SECTION_HISTORY_SQL = f"""WITH {_SCHED}, lines AS (
+  SELECT {_HISTORY_KEYS}, course_name, {_ENROLLED} AS enrolled, {S.to_int('capacity')} AS capacity, arrived_at
+  FROM sched WHERE {S.accepted(P5)}
+  QUALIFY row_number() OVER (PARTITION BY {_HISTORY_KEYS}, arrived_at ORDER BY line_id DESC) = 1
+), marked AS (
+  SELECT *, row_number() OVER s = 1 OR lag(course_name) OVER s IS DISTINCT FROM course_name
+            OR lag(enrolled) OVER s IS DISTINCT FROM enrolled OR lag(capacity) OVER s IS DISTINCT FROM capacity AS starts
+  FROM lines WINDOW s AS (PARTITION BY {_HISTORY_KEYS} ORDER BY arrived_at)
+)
+SELECT {_HISTORY_KEYS}, row_number() OVER s AS version, course_name, enrolled, capacity,
+       arrived_at AS valid_from, lead(arrived_at) OVER s AS valid_to
+FROM marked WHERE starts WINDOW s AS (PARTITION BY {_HISTORY_KEYS} ORDER BY arrived_at)"""
+
+RECONCILE_DEPARTMENT_FEED_SQL = f"""{_LATEST}, {_DEPT}, registrar AS (
+  SELECT semester_id, course_num, count(*) AS n, sum(enrolled) AS students FROM latest GROUP BY ALL
+), department AS (
+  SELECT semester_id, course_num, count(*) AS n, sum(enrolled) AS students FROM (
+    SELECT semester_id, course_num, {_ENROLLED} AS enrolled FROM dept WHERE {S.accepted(P4)}
+    QUALIFY row_number() OVER (PARTITION BY {_HISTORY_KEYS} ORDER BY arrived_at DESC, line_id DESC) = 1
+  ) GROUP BY ALL
+)
+SELECT semester_id, course_num, coalesce(r.n, 0) AS registrar_sections, coalesce(d.n, 0) AS department_sections,
+       CAST(coalesce(r.students, 0) AS BIGINT) AS registrar_enrolled,
+       CAST(coalesce(d.students, 0) AS BIGINT) AS department_enrolled,
+       CASE WHEN d.n IS NULL THEN 'registrar_only' WHEN r.n IS NULL THEN 'department_only'
+            WHEN r.n = d.n AND r.students = d.students THEN 'equal' ELSE 'different' END AS status
+FROM registrar r FULL JOIN department d USING (semester_id, course_num)"""
+
+ENROLLMENT_DASHBOARD_CUBE_SQL = f"""{_LATEST}
+SELECT year, season, hall, band, count(*) AS sections, CAST(sum(enrolled) AS BIGINT) AS enrolled_total,
+       count(DISTINCT place) AS rooms
+FROM (
+  SELECT t.year, t.season, {_HALL} AS hall, {S.band('enrolled')} AS band, enrolled, [{_HALL}, {_ROOM}] AS place
+  FROM latest JOIN terms t USING (semester_id)
+) GROUP BY CUBE (year, season, hall, band)"""
+
+ROOM_SIZE_SHORTAGE_SQL = f"""{_LATEST}, sizes AS (SELECT unnest([1, 20, 60, 100, 140, 180, 220]) AS min_seats),
+needed AS (
+  SELECT semester_id, day, time_slot, min_seats, count(*) AS sections FROM (
+    SELECT semester_id, time_slot, enrolled,
+           unnest(list_distinct(regexp_extract_all({S.day_pattern('days')}, '(?s).'))) AS day FROM latest
+  ) JOIN sizes ON enrolled >= min_seats GROUP BY ALL
+), available AS (
+  SELECT semester_id, min_seats, count(*) AS rooms FROM (
+    SELECT semester_id, hall, room, max(seats) AS seats FROM room_term_seats GROUP BY ALL
+  ) JOIN sizes ON seats >= min_seats GROUP BY ALL
+)
+SELECT semester_id, day, time_slot, min_seats, sections, coalesce(rooms, 0) AS rooms,
+       greatest(sections - coalesce(rooms, 0), 0) AS shortage
+FROM needed LEFT JOIN available USING (semester_id, min_seats)"""
+
+
+def _canonical_words(x: str) -> str:
+    return rf"regexp_extract_all(nfc_normalize(lower({x})), '[^\x00-\x20]+')"
+
+
+MATCH_LOCATIONS_TO_INVENTORY_SQL = f"""WITH {_SCHED}, spellings AS (
+  SELECT location, count(*) AS n_lines FROM sched WHERE n_fields >= 3 GROUP BY location
+), listed AS (
+  SELECT {_canonical_words('hall')} || {_canonical_words('room')} AS place, min(room_id) AS room_id FROM rooms
+  WHERE len({_canonical_words('hall')}) = 1 AND len({_canonical_words('room')}) = 1 GROUP BY place
+)
+SELECT s.location, s.n_lines, r.room_id, r.hall, r.room
+FROM spellings s LEFT JOIN listed l ON {_canonical_words('s.location')}[1:2] = l.place
+LEFT JOIN (SELECT DISTINCT room_id, hall, room FROM rooms) r ON r.room_id = l.room_id"""
+
+_TRIMMED_SLOT = S.trim("time_slot")
+_CLOCK = "([01]?[0-9]|2[0-3]):([0-5][0-9])"
+_SLOT_PART = [f"CAST(regexp_extract(slot, '{_CLOCK}-{_CLOCK}', {i}) AS INTEGER)" for i in range(1, 5)]
+
+PEAK_ROOMS_IN_USE_SQL = f"""{_DAILY}, slots AS (
+  SELECT DISTINCT semester, day, location, {_TRIMMED_SLOT} AS slot FROM mdays
+  WHERE regexp_full_match({_TRIMMED_SLOT}, '{_CLOCK}-{_CLOCK}')
+), minutes AS (
+  SELECT semester, day, minute, count(DISTINCT location) AS in_use FROM (
+    SELECT semester, day, location,
+           unnest(range({_SLOT_PART[0]} * 60 + {_SLOT_PART[1]}, {_SLOT_PART[2]} * 60 + {_SLOT_PART[3]})) AS minute FROM slots
+  ) GROUP BY ALL
+), peaks AS (
+  SELECT semester, day, max(in_use) AS peak_rooms, CAST(sum(in_use) AS BIGINT) AS room_minutes FROM minutes GROUP BY ALL
+)
+SELECT semester, day, peak_rooms, printf('%02d:%02d', min(minute) // 60, min(minute) % 60) AS peak_start, room_minutes
+FROM peaks JOIN minutes USING (semester, day) WHERE in_use = peak_rooms GROUP BY semester, day, peak_rooms, room_minutes"""

@@ -78,16 +78,17 @@ def accepted(p: Profile) -> str:
 def parsed(table: str, fields: tuple[str, ...], name: str) -> str:
     """CTEs ``<name>_f`` and ``<name>``: the table's lines split into named fields and a count."""
     cols = ",\n         ".join(
-        f"CASE WHEN kept = '' THEN NULL ELSE string_split(kept, ',')[{i + 1}] END AS {f}"
+        f"CASE WHEN only_commas THEN NULL ELSE string_split(kept, ',')[{i + 1}] END AS {f}"
         for i, f in enumerate(fields)
     )
     return rf"""{name}_f AS (
   SELECT line_id, file_name, line_no, arrived_at, value AS raw_value,
-         regexp_replace(regexp_replace(value, '\r\z', ''), ',+\z', '') AS kept
+         regexp_replace(regexp_replace(value, '\r\z', ''), ',+\z', '') AS kept,
+         regexp_full_match(regexp_replace(value, '\r\z', ''), ',+') AS only_commas
   FROM {table}
 ), {name} AS (
   SELECT line_id, file_name, line_no, arrived_at, raw_value,
-         CASE WHEN kept = '' THEN 0 ELSE len(string_split(kept, ',')) END AS n_fields,
+         CASE WHEN only_commas THEN 0 ELSE len(string_split(kept, ',')) END AS n_fields,
          {cols}
   FROM {name}_f
 )"""

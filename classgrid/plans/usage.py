@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from classgrid.functions.days import day_letters
 from classgrid.functions.text import has_piece
+from classgrid.functions.times import clock_text, slot_minutes
 from classgrid.operators import aggregates as A
 from classgrid.operators.cleaning import P1, P2, P4, accept
 from classgrid.operators.transforms import expand_days, meetings, parse_enrolled, size_bands, split_semester
@@ -144,3 +146,47 @@ def approx_top_locations(spark: SparkSession, data_dir: str, share: float = 0.00
     )
     total = per_location.agg(F.sum("meetings")).scalar()
     return per_location.where(F.col("meetings") >= total * F.lit(share))
+
+
+def peak_rooms_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per semester and weekday: the most rooms in use at one moment, when that is first so, and all minutes in use.
+
+    Only slots written as clock times count. Each meeting adds the part of
+    its slot that earlier ones of the same room leave free, so overlapping
+    meetings use a room once. The parts become one change in rooms per
+    minute, at most 1,440 rows a day, before the running total.
+    """
+    kept = accept(schedule(spark, data_dir), P1).withColumn("slot", slot_minutes("time_slot")).where(F.col("slot").isNotNull())
+    day = F.explode(F.array_distinct(day_letters("days"))).alias("day")
+    used = kept.select("semester", "location", "slot.start", "slot.end", day).distinct()
+    earlier = (
+        Window.partitionBy("semester", "day", "location")
+        .orderBy("start", "end")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    free_from = F.greatest("start", F.max("end").over(earlier))
+    changes = F.array(
+        F.struct(F.col("free_from").alias("minute"), F.lit(1).alias("rooms")),
+        F.struct(F.col("end").alias("minute"), F.lit(-1).alias("rooms")),
+    )
+    per_minute = (
+        used.withColumn("free_from", free_from)
+        .where(F.col("free_from") < F.col("end"))
+        .select("semester", "day", F.inline(changes))
+        .groupBy("semester", "day", "minute")
+        .agg(F.sum("rooms").alias("change"))
+    )
+    so_far = Window.partitionBy("semester", "day").orderBy("minute")
+    peak = F.max(F.struct(F.col("in_use"), (-F.col("minute")).alias("before")))
+    return (
+        per_minute.withColumn("in_use", F.sum("change").over(so_far))
+        .groupBy("semester", "day")
+        .agg(peak.alias("peak"), F.sum(-F.col("change") * F.col("minute")).alias("room_minutes"))
+        .select(
+            "semester",
+            "day",
+            F.col("peak.in_use").alias("peak_rooms"),
+            clock_text(-F.col("peak.before")).alias("peak_start"),
+            "room_minutes",
+        )
+    )

@@ -57,10 +57,13 @@ def line_text(value: Column | str = "value") -> Column:
 def split_fields(value: Column | str = "value") -> Column:
     """Fields of a line: split at every comma, trailing empty fields dropped.
 
-    A line of nothing but commas splits into one empty field here;
-    :func:`parse_lines` counts that as no fields at all.
+    A line of nothing but commas has no fields; an empty line has one, an
+    empty text.
     """
-    return F.split(F.rtrim(line_text(value), F.lit(",")), ",", -1)
+    text = line_text(value)
+    kept = F.rtrim(text, F.lit(","))
+    only_commas = text.startswith(",") & (kept == "")
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(kept, ",", -1))
 
 
 def parse_lines(lines: DataFrame, layout: tuple[str, ...]) -> DataFrame:
@@ -76,11 +79,8 @@ def parse_lines(lines: DataFrame, layout: tuple[str, ...]) -> DataFrame:
     passthrough = [c for c in lines.columns if c != "value"]
     staged = lines.select(*passthrough, F.explode(F.array(split_fields("value"))).alias("_fields"))
     fields = F.col("_fields")
-    empty = (F.size(fields) == 1) & (F.get(fields, 0) == "")
-    n_fields = F.when(empty, F.lit(0)).otherwise(F.size(fields))
-    named = [F.when(~empty, F.get(fields, 0)).alias(layout[0])]
-    named += [F.get(fields, i).alias(name) for i, name in enumerate(layout) if i > 0]
-    return staged.select(*passthrough, n_fields.alias("n_fields"), *named)
+    named = [F.get(fields, i).alias(name) for i, name in enumerate(layout)]
+    return staged.select(*passthrough, F.size(fields).alias("n_fields"), *named)
 
 
 def parse_schedule_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("schedule_lines", "dept_lines", "rooms", "terms")
+TABLES = ("schedule_lines", "dept_lines", "rooms", "room_term_seats", "terms")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
