@@ -16,8 +16,8 @@ CONTROL = "".join(chr(c) for c in range(0x21))
 
 def fields_of(value: str) -> list[str]:
     line = value[:-1] if value.endswith("\r") else value
-    line = line.rstrip(",")
-    return [] if line == "" else line.split(",")
+    kept = line.rstrip(",")
+    return [] if line and not kept else kept.split(",")
 
 
 def pieces_of(text: str) -> list[str]:

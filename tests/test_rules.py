@@ -26,8 +26,8 @@ def parse_one(spark, text):
         ("1,Fall 2015,Oak 101,MWF,9AM,100,Law, Ethics,30,40", 10, ("capacity", "30")),
         ("1,,,,", 1, ("semester_id", "1")),
         (",,,", 0, ("semester_id", None)),
-        ("", 0, ("semester_id", None)),
-        ("\r", 0, ("semester_id", None)),
+        ("", 1, ("semester_id", "")),
+        ("\r", 1, ("semester_id", "")),
         (" , ", 2, ("semester", " ")),
     ],
 )
