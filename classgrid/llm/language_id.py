@@ -67,8 +67,14 @@ def train(labelled: DataFrame, per_language: int = TRAINING_TEXTS_PER_LANGUAGE)
     on their order. Rows without a text or language are left out; without any
     labelled row the model knows no language.
     """
+    sizes = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()
+    if not sizes:
+        return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
+    # Only hashes low enough for four times the rows wanted go on to the exact choice, however many rows there are.
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], 4.0 * per_language / r["count"])])
+    low = F.xxhash64("text") / 2.0**64 + 0.5 <= shares[F.col("lang")]
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text")
+    rows = labelled.where(F.col("lang").isNotNull() & low & has_letter(F.col("text"))).select("lang", "text")
     chosen = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).orderBy("place", "lang").collect()
     languages = sorted({r.lang for r in chosen})
     if not languages:
