@@ -26,8 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def one_row_of_each_document(docs: DataFrame) -> DataFrame:
+    """``docs`` without rows that repeat a ``doc_id``; of different rows the same one always stays. Rows with a null id all stay."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return docs
+    row = F.struct(F.xxhash64("text").alias("_order"), *docs.columns)
+    single = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(row).alias("row")).select("row.*").drop("_order")
+    path = work_path(docs.sparkSession, "single-documents")
+    single.unionByName(docs.where("doc_id is null")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, in one row."""
+    docs = one_row_of_each_document(docs)
     return docs.join(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

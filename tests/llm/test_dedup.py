@@ -6,9 +6,11 @@ from collections import Counter
 
 import pytest
 from helpers import SCHEMA, documents, odd_texts, prose, shingles
+from pyspark.sql import functions as F
 
 from classgrid.llm.near_duplicates import near_duplicate_groups
 from classgrid.llm.substring_dedup import remove_repeated_passages
+from corpus_pipeline import cut_repeated_passages, keep_one_of_near_duplicates
 
 
 def without_repeats(texts, window):
@@ -68,3 +70,12 @@ def test_near_duplicate_groups(spark):
                     group[i] = group[j] = min(group[i], group[j])
     got = near_duplicate_groups(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_documents_in_several_rows_keep_their_text(spark):
+    text, other = " ".join(prose(1, 50)), " ".join(prose(2, 50))
+    rows = [(1, text), (1, text), (2, other), (2, other), (2, other), (3, text), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = keep_one_of_near_duplicates(spark, docs, "")
+    got = [(r.doc_id or 0, r.text) for r in cut_repeated_passages(spark, kept, "").collect()]
+    assert sorted(got) == [(0, "no id"), (0, "no id"), (1, text), (2, other)]
