@@ -7,7 +7,9 @@ Nyström approximation compares texts with a few landmark texts instead of all
 training texts, and kernel ridge regression fits one score per language
 against the rest. As the kernel is an inner product of presence vectors,
 landmarks and weights combine into one matrix, and a batch of texts is scored
-by a single matrix product.
+by a single matrix product. The longer a text, the more n-grams it has that
+are rare in its language, until any two languages look alike; so long texts
+are taken in pieces, and their vector is the mean of those of all pieces.
 """
 
 from __future__ import annotations
@@ -31,22 +33,30 @@ LANDMARKS = 256
 RIDGE = 1e-3
 LENGTHS = (1, 2, 3, 4)
 SLOTS = 1 << 14  # n-grams are hashed to this many presence bits
+PIECE_BYTES = 1 << 13  # longer texts are cut into even pieces of this size at most
 BATCH_TEXTS = 256
 
 
 def presence(texts: pa.Array) -> np.ndarray:
-    """One row of presence bits per text, over all n-grams of the whole text, scaled to length 1. A-Z count as a-z."""
+    """One row per text, over all its n-grams: the mean of its pieces' presence bits, each scaled to length 1. A-Z count as a-z."""
     data, offsets = text_bytes(texts)
     codes = LOWER[data].astype(np.uint32)
-    seen = np.zeros((len(texts), SLOTS), np.float32)
+    rows = np.zeros((len(texts), SLOTS), np.float32)
     grams = [codes]
     for _ in LENGTHS[1:]:
         grams.append(grams[-1][:-1] * np.uint32(257) + codes[len(grams) :])
     slots = [(x * np.uint32(2654435761) + np.uint32(n)) * np.uint32(2246822519) >> np.uint32(32 - SLOTS.bit_length() + 1) for n, x in enumerate(grams)]
-    for row, a, b in zip(seen, offsets[:-1], offsets[1:], strict=True):
-        for n, slot in enumerate(slots):
-            row[slot[a : max(a, b - n)]] = 1
-    return seen / np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
+    for row, a, b in zip(rows, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        pieces = max(1, -(-(b - a) // PIECE_BYTES))
+        for i in range(pieces):
+            start, end = a + (b - a) * i // pieces, a + (b - a) * (i + 1) // pieces
+            seen = np.zeros(SLOTS, np.float32) if pieces > 1 else row
+            for n, slot in enumerate(slots):
+                seen[slot[start : max(start, min(end, b - n))]] = 1  # an n-gram belongs to the piece it starts in
+            seen /= np.sqrt(max(seen.sum(), 1)) * pieces
+            if pieces > 1:
+                row += seen
+    return rows
 
 
 @dataclass
