@@ -71,24 +71,24 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, per_language: int = TRAINING_TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on ``text`` and ``lang`` of at most ``per_language`` rows of each language.
+    """Fit a model on ``text`` and ``lang`` of at most ``per_language`` different texts of each language.
 
-    The rows are chosen by a hash of their text, so the choice does not depend
-    on their order. Rows without a text or language are left out; without any
-    labelled row the model knows no language.
+    The texts are chosen by their hash, so the choice depends neither on the
+    order of the rows nor on how often a text occurs. Rows without a letter or
+    language are left out; without any labelled row the model knows no
+    language.
     """
-    sizes = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count().collect()
+    rows = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()
     if not sizes:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    # Only hashes low enough for four times the rows wanted go on to the exact choice, however many rows there are.
-    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], 4.0 * per_language / r["count"])])
-    low = F.xxhash64("text") / 2.0**64 + 0.5 <= shares[F.col("lang")]
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = labelled.where(F.col("lang").isNotNull() & low & has_letter(F.col("text"))).select("lang", "text")
-    chosen = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).orderBy("place", "lang").collect()
+    # Only hashes low enough for about four times the texts wanted go on to the exact choice, however many texts there are.
+    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], 4.0 * per_language / r["n"])])
+    low = F.col("hash") / 2.0**64 + 0.5 <= shares[F.col("lang")]
+    order = Window.partitionBy("lang").orderBy("hash")
+    texts = rows.where(low).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    chosen = texts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).orderBy("place", "lang").collect()
     languages = sorted({r.lang for r in chosen})
-    if not languages:
-        return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
     landmarks = presence(pa.array([r.text for r in chosen[:LANDMARKS]]))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     sound = values > 1e-6 * values[-1]
