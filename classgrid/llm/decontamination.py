@@ -1,13 +1,9 @@
 """Find benchmark items inside documents, however long the documents are.
 
 Items and documents are sets of 5-word shingles, and an item is found where
-at least three quarters of its shingles occur in a document. Documents are
-partitioned by size: each doubling of the set size gets signatures with twice
-as many bins, so the smallest shingle of a bin says as much about a long
-document as about a short one. An item is a candidate if any of its shingles
-stands in the signature, which an item that reaches the share misses with a
-chance of well under one in a thousand; its share is then counted exactly on
-the document's full set.
+at least three quarters of its shingles occur in a document. Every shingle of
+a document is looked up among those of the items, so the shares are exact for
+items and documents of any length.
 """
 
 from __future__ import annotations
@@ -28,12 +24,6 @@ ITEMS_PER_PASS = 20_000
 HIT = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("share", T.DoubleType())])
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest shingle of each bin, with two to four bins per shingle of a sorted set."""
-    bits = np.uint64(len(shingles).bit_length() + 1)
-    return shingles[np.flatnonzero(np.diff(shingles >> (np.uint64(64) - bits), prepend=np.uint64(1 << 63)))]
-
-
 def mark_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` with ``benchmark_hits``: the items found in each text, as (``item_id``, ``share`` of its shingles).
 
@@ -59,14 +49,15 @@ def _search(docs: DataFrame, names: list[int | None], sets: list[np.ndarray]) ->
     shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     order = np.argsort(shingles, kind="stable")
     shingles, owners = shingles[order], owners[order]
-    schema = docs.schema
+    sizes, schema = [len(x) for x in sets], docs.schema
 
     def found(document: np.ndarray) -> list[dict]:
-        near = signature(document)
-        low, high = np.searchsorted(shingles, near), np.searchsorted(shingles, near, "right")
-        candidates = {int(x) for a, b in zip(low[low < high], high[low < high], strict=True) for x in owners[a:b]}
-        shares = ((i, np.isin(sets[i], document, assume_unique=True).sum() / len(sets[i])) for i in sorted(candidates))
-        return [{"item_id": names[i], "share": float(share)} for i, share in shares if 100 * share >= PERCENT]
+        low, high = np.searchsorted(shingles, document), np.searchsorted(shingles, document, "right")
+        held = [owners[a:b] for a, b in zip(low[low < high], high[low < high], strict=True)]
+        if not held:
+            return []
+        items, counts = np.unique(np.concatenate(held), return_counts=True)
+        return [{"item_id": names[i], "share": n / sizes[i]} for i, n in zip(items.tolist(), counts.tolist(), strict=True) if 100 * n >= PERCENT * sizes[i]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
