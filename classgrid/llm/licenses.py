@@ -5,7 +5,8 @@ the text is aligned with the template: words that occur exactly once in both
 are matched, their longest increasing run is kept as anchors, and the gaps
 between anchors are aligned in the same way. The share of the template's words
 that find a partner is its coverage, so changed names, dates and line breaks
-do little harm.
+do little harm. Licenses whose wordings are nearly the same, such as versions
+of one license, are variants: where several fit, the closest is reported.
 """
 
 from __future__ import annotations
@@ -25,12 +26,45 @@ LEAST_COVERAGE = 0.75
 REACH = 2  # a license may be spread over this many times its own length
 SCAN_SCHEMA = "doc_id long, license string, first_word long, last_word long, coverage double"
 
+_GNU = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} License as published "
+    "by the Free Software Foundation, either version {2} of the License, or (at your option) any later version. This {0} is "
+    "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+)
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # Notices as authors write them, and the texts that their licenses ask to be included.
 LICENSES = {
+    "All rights reserved notice": "All rights reserved.",
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+    "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-2.1 notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0 notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0 notice": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "BSD notice": "Released under the BSD License.",
+    "MPL-2.0 notice": "Licensed under the Mozilla Public License, Version 2.0.",
+    "CC0-1.0 notice": "Released under CC0 1.0.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
@@ -48,12 +82,20 @@ LICENSES = {
         "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'
     ),
-    "GPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
-        "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
+    "GPL-2.0": _GNU.format("program", "General Public", "2"),
+    "GPL-3.0": _GNU.format("program", "General Public", "3"),
+    "LGPL-2.0": _GNU.format("library", "Library General Public", "2"),
+    "LGPL-2.1": _GNU.format("library", "Lesser General Public", "2.1"),
+    "LGPL-3.0": _GNU.format("library", "Lesser General Public", "3"),
+    "AGPL-3.0": _GNU.format("program", "Affero General Public", "3"),
+    "BSD-2-Clause": _BSD_START,
+    "BSD-3-Clause": _BSD_START + _BSD_NAMES,
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
+    **{f"CC-{x}-{v} notice": f"Licensed under CC {x} {v}." for x in _CC_TERMS for v in _CC_VERSIONS},
+    **{f"CC-{x}-{v}": f"Licensed under a Creative Commons {terms} {v} {area} License." for x, terms in _CC_TERMS.items() for v, area in _CC_VERSIONS.items()},
 }
 
 
@@ -120,34 +162,67 @@ def _most_matches(at: np.ndarray, words: np.ndarray, template: np.ndarray, reach
     return np.cumsum(change)[:-1]
 
 
+def _variants(templates: dict[str, list[int]]) -> list[list[str]]:
+    """Names of templates in groups of similar length and wording."""
+    groups: list[list[str]] = []
+    for name, one in templates.items():
+        near, apart = [name], []
+        for group in groups:
+            sizes = [(other, *sorted((len(one), len(other)))) for other in (templates[x] for x in group)]
+            alike = any(high <= 2 * low and len(patience_align(one, other)) >= LEAST_COVERAGE * low for other, low, high in sizes)
+            if alike:
+                near = group + near
+            else:
+                apart.append(group)
+        groups = [*apart, near]
+    return groups
+
+
 def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataFrame:
     """``doc_id, license, first_word, last_word, coverage`` for every license found in ``docs`` (``doc_id, text``).
 
     Words are runs of letters and digits, A-Z as a-z, counted from 0. A license
     is reported once per place where at least ``LEAST_COVERAGE`` of its words
-    align; a notice inside a longer license text is reported as well. Texts
+    align, and of variants only the one with the most aligned words; a notice
+    inside a longer license text is reported as well. Texts
     that are null or have no words give no rows; null and repeated ids are
     reported as they are. Other columns are ignored.
     """
     known = split_words(pa.array(list(licenses.values())), LOWER_UNSIGNED)
     templates = {name: known.hashes[a:b] for name, a, b in zip(licenses, known.first[:-1], known.first[1:], strict=True) if a < b}
+    groups = _variants({name: x.tolist() for name, x in templates.items()})
+    least = {name: int(np.ceil(LEAST_COVERAGE * len(x))) for name, x in templates.items()}
     vocabulary = np.unique(known.hashes)
 
     def found(hashes: np.ndarray, near: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, int, int, float]]:
-        for name, template in templates.items():
-            least = int(np.ceil(LEAST_COVERAGE * len(template)))
-            at = near[np.isin(hashes[near], template)]
+        present = np.unique(hashes[near])
+        for group in groups:
+            starts = []
+            for name in group:
+                template = templates[name]
+                if np.isin(template, present).sum() >= least[name]:
+                    at = near[np.isin(hashes[near], template)]
+                    enough = _most_matches(at, hashes[at], template, REACH * len(template)) >= least[name]
+                    starts += [(start, name) for start in at[enough].tolist()]
             past = 0
-            for k in np.flatnonzero(_most_matches(at, hashes[at], template, REACH * len(template)) >= least):
-                start = int(at[k])
+            for start, name in sorted(starts):
                 if start < past:
                     continue
                 doc = int(np.searchsorted(first, start, "right")) - 1
-                end = min(start + REACH * len(template), int(first[doc + 1]))
-                matched = patience_align(hashes[start:end].tolist(), template.tolist())
-                if len(matched) >= least:
-                    past = start + matched[-1][0] + 1
-                    yield doc, name, start + matched[0][0] - int(first[doc]), past - 1 - int(first[doc]), len(matched) / len(template)
+
+                def align(start: int, name: str, stop: int = int(first[doc + 1])) -> tuple[int, float, str, int, int]:
+                    """Aligned words, coverage, name, and the places of the first and last aligned word."""
+                    size = len(templates[name])
+                    matched = patience_align(hashes[start : min(start + REACH * size, stop)].tolist(), templates[name].tolist())
+                    return len(matched), len(matched) / size, name, *(start + matched[i][0] if matched else start for i in (0, -1))
+
+                best = align(start, name)
+                if best[0] >= least[name]:
+                    # From the first aligned word on, every variant has its whole reach.
+                    others = [align(best[3], x) for x in group]
+                    _, coverage, name, begin, end = max([best, *(x for x in others if x[0] >= least[x[2]])])
+                    past = end + 1
+                    yield doc, name, begin - int(first[doc]), end - int(first[doc]), coverage
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
