@@ -31,6 +31,7 @@ SKETCH_BINS, FIRST_BINS = 1024, 256
 PART_MEMBERS = 2_000
 # Linked documents agree in three quarters of their bins on average; these are four standard deviations less.
 LEAST_FIRST, LEAST_AGREEMENT = 164, 712
+SMALL_SET = 64  # the agreement of sets this small varies more, so they are compared by their shingles
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
@@ -145,7 +146,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs from one bucket but different groups whose sketches agree almost as much as those of linked documents.
+    """Pairs from one bucket but different groups that are similar, as far as their sketches or small sets tell.
 
     Large buckets are compared in parts of about ``PART_MEMBERS`` against each
     other, so no task holds a whole one.
@@ -157,19 +158,20 @@ def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> Data
     own, other = F.pmod(F.xxhash64("a"), F.col("parts")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     parted = placed.join(divided, "bucket").select("a", "bucket", "component", own.alias("own"), other.alias("other"))
     blocks = parted.select("a", "bucket", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    sketches = texts.join(parted.select(F.col("a").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "a long, sketch binary, bands binary")
+    sketches = texts.join(parted.select(F.col("a").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "a long, sketch binary, bands binary, small binary")
     found = blocks.join(sketches, "a").groupBy("bucket", "one", "two").applyInArrow(_alike, "a long, b long")
     return found.distinct()
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A long signature of each text, one byte per bin, and the keys of its bands."""
+    """A long signature of each text, one byte per bin, the keys of its bands, and all shingles of a small set."""
     for batch in batches:
         for part in slices(batch):
             sets = shingle_sets(part.column("text"))
             rows = signatures(sets, SKETCH_BINS).astype(np.uint8), band_keys(signatures(sets))
-            columns = [pa.array([x.tobytes() for x in values], pa.binary()) for values in rows]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["a", "sketch", "bands"])
+            small = [x if len(x) <= SMALL_SET else x[:0] for x in sets]
+            columns = [pa.array([x.tobytes() for x in values], pa.binary()) for values in (*rows, small)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["a", "sketch", "bands", "small"])
 
 
 def _alike(block: pa.Table) -> pa.Table:
@@ -178,11 +180,26 @@ def _alike(block: pa.Table) -> pa.Table:
     ids, component = block.column("a").to_numpy(), block.column("component").to_numpy()
     sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BINS)
     first = np.ascontiguousarray(sketch[:, :FIRST_BINS])
+    small = block.column("small").to_pylist()
+    sizes = np.array([len(x) // 8 for x in small])
+    ends = np.cumsum(sizes)
+    known, shingles = np.unique(np.frombuffer(b"".join(small), np.uint64), return_inverse=True)
+    own = np.zeros(len(known), bool)
     one, two = [], []
     for i in range(len(ids) - 1):
         later = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        exact = later[:0]
+        if sizes[i] and len(later):
+            exact, later = later[sizes[later] > 0], later[sizes[later] == 0]
+            mine = shingles[ends[i] - sizes[i] : ends[i]]
+            own[mine] = True
+            shared = np.concatenate([[0], np.cumsum(own[shingles[ends[i] :]])])
+            own[mine] = False
+            shared = shared[ends[exact] - ends[i]] - shared[ends[exact] - sizes[exact] - ends[i]]
+            exact = exact[100 * shared >= PERCENT * (sizes[i] + sizes[exact] - shared)]
         later = later[(first[later] == first[i]).sum(axis=1) >= LEAST_FIRST]
         later = later[(sketch[later] == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT]
+        later = np.concatenate([exact, later])
         later = later[bands[i][(bands[later] == bands[i]).argmax(axis=1)] == bucket]
         one.append(np.maximum(ids[later], ids[i]))
         two.append(np.minimum(ids[later], ids[i]))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import SCHEMA, documents, odd_texts, prose, shingles
 from pyspark.sql import functions as F
 
-from classgrid.llm.near_duplicates import near_duplicate_groups
+from classgrid.llm.near_duplicates import _alike, _sketch, near_duplicate_groups
 from classgrid.llm.substring_dedup import remove_repeated_passages
 from corpus_pipeline import cut_repeated_passages, keep_one_of_near_duplicates
 
@@ -79,3 +81,15 @@ def test_documents_in_several_rows_keep_their_text(spark):
     kept = keep_one_of_near_duplicates(spark, docs, "")
     got = [(r.doc_id or 0, r.text) for r in cut_repeated_passages(spark, kept, "").collect()]
     assert sorted(got) == [(0, "no id"), (0, "no id"), (1, text), (2, other)]
+
+
+@pytest.mark.parametrize("seed", [264, 575])
+def test_similar_short_documents_of_a_bucket_are_compared(seed):
+    # 3 of 4 shingles are shared, but the sketches of these two pairs agree less than most.
+    words = prose(seed, 8, 5_000)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [" ".join(words[:7]), " ".join(words)]})
+    rows = pa.Table.from_batches(_sketch(iter([batch])))
+    one, other = (np.frombuffer(x, np.int64) for x in rows.column("bands").to_pylist())
+    bucket = one[one == other][0]
+    block = rows.append_column("bucket", pa.array([bucket] * 2)).append_column("component", pa.array([1, 2]))
+    assert _alike(block).to_pylist() == [{"a": 2, "b": 1}]
