@@ -1,11 +1,13 @@
-"""Course-level analyses: cross-listed course groups and an enrollment forecast."""
+"""Course-level analyses: cross-listed groups, an enrollment forecast, cycles of offerings and shifts of demand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classgrid.operators.cleaning import P5, accept
 from classgrid.operators.graph import connected_components
+from classgrid.operators.levels import steady_levels
 from classgrid.session import checkpoint_root
 from classgrid.plans.lines import schedule
 from classgrid.plans.sections import latest_versions, section_versions
@@ -76,3 +78,54 @@ def enrollment_forecast(
         "time_slot",
         F.greatest(guess, F.lit(0.0)).alias("predicted"),
     )
+
+
+def course_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which seasons each course is offered, the cycle of years it keeps to, and when it is due next.
+
+    A course has a cycle if at least three gaps between offerings are known
+    and three quarters of them are equal. The years of a course are at most
+    those of the calendar, so they are compared within one row.
+    """
+    terms = table(spark, data_dir, "terms").select("semester_id", "season", "year")
+    offered = accept(schedule(spark, data_dir), P5).select("semester_id", "course_num").distinct().join(terms, "semester_id")
+    years = offered.groupBy("course_num", "season").agg(F.array_sort(F.collect_set("year")).alias("years"))
+    gaps = F.transform(F.slice("years", F.lit(2), F.size("years")), lambda year, i: year - F.get("years", i))
+    counted = years.withColumn("gaps", F.array_sort(gaps))
+    # A gap that makes up three quarters is also the middle one.
+    middle = F.get("gaps", F.floor(F.size("gaps") / 2).cast("int"))
+    equal = F.size(F.array_remove("gaps", middle))
+    cycle = F.when((F.size("gaps") >= 3) & (4 * equal <= F.size("gaps")), middle)
+    last = F.element_at("years", -1)
+    return counted.select(
+        "course_num",
+        "season",
+        F.size("years").cast("bigint").alias("offerings"),
+        last.alias("last_year"),
+        cycle.alias("cycle_years"),
+        (last + cycle).alias("next_year"),
+    )
+
+
+def enrollment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course's enrollment history as steady levels, which show when demand moved for good.
+
+    A course's enrollment is summed per term and split into runs of terms near
+    one median; see :func:`classgrid.operators.levels.level_starts`. A single
+    outlier never makes a level of its own.
+    """
+    latest = latest_versions(section_versions(schedule(spark, data_dir)))
+    terms = table(spark, data_dir, "terms").select("semester_id", "starts_on")
+    per_term = latest.groupBy("course_num", "semester_id").agg(F.sum("enrolled").alias("enrolled")).join(terms, "semester_id")
+    history = F.array_sort(F.collect_list(F.struct("starts_on", "semester_id", "enrolled")))
+    series = per_term.groupBy("course_num").agg(history.alias("history"))
+    numbers = series.select("course_num", F.col("history.semester_id").alias("terms"), F.col("history.enrolled").alias("values"))
+    level = steady_levels(numbers).select("course_num", "terms", F.explode("levels").alias("run"))
+    return level.select(
+        "course_num",
+        "run.level_no",
+        F.get("terms", F.col("run.first")).alias("from_semester_id"),
+        F.get("terms", F.col("run.first") + F.col("run.n") - 1).alias("to_semester_id"),
+        F.col("run.n").cast("bigint").alias("terms"),
+        "run.level",
+    )

@@ -226,3 +226,23 @@ def match_locations_to_inventory(spark: SparkSession, data_dir: str) -> DataFram
         .join(listed, ["_hall", "_room"], "left")
         .select("location", "n_lines", "_listing.room_id", "_listing.hall", "_listing.room")
     )
+
+
+def seats_as_of_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every room's last known seats in every term, also where the term's own record is missing or lacks them.
+
+    ``as_of_semester_id`` is the term the number comes from; both are null
+    before a room's first known seats. A room gathers at most one number per
+    term of the calendar, so each term looks its number up within the row.
+    """
+    terms = table(spark, data_dir, "terms").select("semester_id", "starts_on")
+    calendar = terms.agg(F.array_sort(F.collect_list(F.struct("starts_on", "semester_id")))).scalar()
+    records = table(spark, data_dir, "room_term_seats").join(terms, "semester_id")
+    per_term = records.groupBy("hall", "room", "starts_on", "semester_id").agg(F.max("seats").alias("seats"))
+    number = F.when(F.col("seats").isNotNull(), F.struct("starts_on", "semester_id", "seats"))
+    known = per_term.groupBy("hall", "room").agg(F.collect_list(number).alias("known"))
+    each = known.select("hall", "room", "known", F.explode(calendar).alias("term"))
+    so_far = F.filter("known", lambda x: F.struct(x["starts_on"].alias("starts_on"), x["semester_id"].alias("semester_id")) <= F.col("term"))
+    return each.withColumn("latest", F.array_max(so_far)).select(
+        "term.semester_id", "hall", "room", "latest.seats", F.col("latest.semester_id").alias("as_of_semester_id")
+    )

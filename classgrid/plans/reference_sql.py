@@ -446,3 +446,38 @@ PEAK_ROOMS_IN_USE_SQL = f"""{_DAILY}, slots AS (
 )
 SELECT semester, day, peak_rooms, printf('%02d:%02d', min(minute) // 60, min(minute) % 60) AS peak_start, room_minutes
 FROM peaks JOIN minutes USING (semester, day) WHERE in_use = peak_rooms GROUP BY semester, day, peak_rooms, room_minutes"""
+
+SEATS_AS_OF_TERM_SQL = """
+WITH records AS (SELECT r.*, t.starts_on FROM room_term_seats r JOIN terms t USING (semester_id)),
+rooms_seen AS (SELECT DISTINCT hall, room FROM records)
+SELECT t.semester_id, r.hall, r.room, known.seats, known.semester_id AS as_of_semester_id
+FROM rooms_seen r CROSS JOIN terms t LEFT JOIN LATERAL (
+  SELECT k.seats, k.semester_id FROM records k
+  WHERE k.hall = r.hall AND k.room = r.room AND k.seats IS NOT NULL
+    AND (k.starts_on, k.semester_id) <= (t.starts_on, t.semester_id)
+  ORDER BY k.starts_on DESC, k.semester_id DESC, k.seats DESC LIMIT 1
+) known ON true"""
+
+COURSE_ROTATION_SQL = f"""{_LATEST}, offered AS (
+  SELECT DISTINCT course_num, season, year FROM latest JOIN terms USING (semester_id)
+), gaps AS (
+  SELECT *, year - lag(year) OVER (PARTITION BY course_num, season ORDER BY year) AS gap FROM offered
+), shares AS (
+  SELECT course_num, season, gap, count(*) AS n, sum(count(*)) OVER (PARTITION BY course_num, season) AS gaps
+  FROM gaps WHERE gap IS NOT NULL GROUP BY course_num, season, gap
+), cycles AS (SELECT course_num, season, gap FROM shares WHERE gaps >= 3 AND 4 * n >= 3 * gaps)
+SELECT o.course_num, o.season, count(*) AS offerings, max(o.year) AS last_year, any_value(c.gap) AS cycle_years,
+       max(o.year) + any_value(c.gap) AS next_year
+FROM offered o LEFT JOIN cycles c ON o.course_num = c.course_num AND o.season = c.season GROUP BY o.course_num, o.season"""
+
+# The exact numbers that the estimates must come near.
+DISTINCT_ROOMS_ANY_SPAN_SQL = f"""WITH {_SCHED}, calendar AS (
+  SELECT semester_id, row_number() OVER (ORDER BY starts_on, semester_id) AS place FROM terms
+), used AS (
+  SELECT DISTINCT {_HALL} AS hall, {_ROOM} AS room, place FROM sched JOIN calendar USING (semester_id) WHERE {S.accepted(P1)}
+), spans AS (
+  SELECT a.place AS first, b.place AS last, a.semester_id AS from_semester_id, b.semester_id AS to_semester_id
+  FROM calendar a JOIN calendar b ON a.place <= b.place
+)
+SELECT hall, from_semester_id, to_semester_id, count(DISTINCT room) AS rooms
+FROM used JOIN spans ON place BETWEEN first AND last GROUP BY ALL"""

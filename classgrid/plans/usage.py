@@ -14,9 +14,11 @@ from classgrid.functions.text import has_piece
 from classgrid.functions.times import clock_text, slot_minutes
 from classgrid.operators import aggregates as A
 from classgrid.operators.cleaning import P1, P2, P4, accept
-from classgrid.operators.transforms import expand_days, meetings, parse_enrolled, size_bands, split_semester
+from classgrid.operators.transforms import expand_days, meetings, parse_enrolled, size_bands, split_location, split_semester
 from classgrid.plans.lines import dept, dept_raw, schedule, schedule_raw
 from classgrid.plans.reports import p3_room_lines, p4_band_lines, p5_band_lines
+from classgrid.session import work_path
+from classgrid.sources.tables import table
 
 
 def sections(spark: SparkSession, data_dir: str, profile=P1) -> DataFrame:
@@ -190,3 +192,40 @@ def peak_rooms_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
             "room_minutes",
         )
     )
+
+
+def store_room_summaries(spark: SparkSession, data_dir: str, path: str, log_size: int = 14) -> None:
+    """Store one mergeable sketch of the rooms in use per hall and term.
+
+    Sketches of up to ``2 ** log_size`` slots estimate within about one per
+    cent; those of a few hundred rooms are all but exact.
+    """
+    kept = split_location(accept(schedule(spark, data_dir), P1))
+    kept.groupBy("hall", "semester_id").agg(F.hll_sketch_agg("room", log_size).alias("rooms")).write.parquet(path)
+
+
+def rooms_in_spans(summaries: DataFrame, terms: DataFrame) -> DataFrame:
+    """Distinct rooms of each hall in every range of terms, merged from stored summaries.
+
+    Per first term, a hall's summaries are merged in order, each once; a last
+    term without lines has the number of the one before.
+    """
+    calendar = terms.agg(F.array_sort(F.collect_list(F.struct("starts_on", "semester_id"))).alias("terms")).select(F.posexplode("terms").alias("place", "term"))
+    calendar = calendar.select("place", "term.semester_id")
+    numbered = summaries.join(calendar, "semester_id").select("hall", "rooms", "place")
+    started = numbered.withColumn("start", F.explode(F.sequence(F.lit(0), "place")))
+    onward = Window.partitionBy("hall", "start").orderBy("place")
+    merged = F.hll_sketch_estimate(F.hll_union_agg("rooms").over(onward.rowsBetween(Window.unboundedPreceding, 0)))
+    until = F.coalesce(F.lead("place").over(onward), terms.agg(F.count("*").cast("int")).scalar()) - 1
+    spans = started.select("hall", "start", "place", merged.cast("double").alias("approx_rooms"), until.alias("until"))
+    each = spans.select("hall", "start", "approx_rooms", F.explode(F.sequence("place", "until")).alias("stop"))
+    first = calendar.select(F.col("place").alias("start"), F.col("semester_id").alias("from_semester_id"))
+    last = calendar.select(F.col("place").alias("stop"), F.col("semester_id").alias("to_semester_id"))
+    return each.join(first, "start").join(last, "stop").select("hall", "from_semester_id", "to_semester_id", "approx_rooms")
+
+
+def distinct_rooms_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct rooms of each hall over every range of terms, from summaries stored once per hall and term."""
+    path = work_path(spark, "room-summaries")
+    store_room_summaries(spark, data_dir, path)
+    return rooms_in_spans(spark.read.parquet(path), table(spark, data_dir, "terms"))

@@ -25,6 +25,16 @@ def test_distinct_rooms_within_five_percent(spark, request, folder):
     assert all(abs(got[s] - exact[s]) <= 0.05 * exact[s] for s in exact)
 
 
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_distinct_rooms_of_every_span(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    exact = {tuple(x[:3]): x[3] for x in duck(data).sql(RS.DISTINCT_ROOMS_ANY_SPAN_SQL).fetchall()}
+    rows = usage.distinct_rooms_any_span(spark, data).collect()
+    got = {tuple(x)[:3]: x.approx_rooms for x in rows}
+    assert len(rows) == len(got) and set(got) == set(exact)
+    assert all(abs(got[x] - exact[x]) <= 0.05 * exact[x] for x in exact)
+
+
 def test_quantiles_within_rank_error(spark, sf_mid):
     got = usage.approx_enrollment_quantiles_by_department(spark, sf_mid).collect()
     values = {}
