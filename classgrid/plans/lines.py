@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from classgrid.functions.bands import size_band
 from classgrid.functions.text import hall_of, has_piece, is_int, piece, room_of, to_int
 from classgrid.operators import cleaning as C
-from classgrid.session import work_path
+from classgrid.session import path_exists, work_path
 from classgrid.sources.lines import (
     DEPT_FIELDS,
     SCHEDULE_FIELDS,
@@ -132,17 +132,11 @@ def quarantine_dept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the departmental lines into rejected and accepted ones; returns the rejected as stored."""
     path = work_path(spark, "dept-quarantine")
     run_quarantine(table(spark, data_dir, "dept_lines"), path, "dept")
-    return read_quarantine(spark, path).select("line_id", "profile", "reason")
+    return read_quarantine(spark, path, layout="dept").select("line_id", "profile", "reason")
 
 
-def run_quarantine(lines: DataFrame, path: str, layout: str = "schedule") -> None:
-    """Judge delivered lines under every profile and store them under ``path``; fails if it exists.
-
-    The folder ``outcome=rejected`` holds every rejected (line, profile) with
-    its reason, and ``outcome=accepted`` the accepted ones, each partitioned by
-    ``profile`` and with the line's parsed fields. Lines are read, parsed and
-    judged once, and written by one job.
-    """
+def line_outcomes(lines: DataFrame, layout: str = "schedule") -> DataFrame:
+    """Every line under every profile: its fields, ``profile``, the first failed rule as ``reason``, and ``outcome``."""
     if layout == "schedule":
         parsed, profiles, fields = parse_schedule(lines), C.SCHEDULE_PROFILES, SCHEDULE_FIELDS
     elif layout == "dept":
@@ -155,13 +149,27 @@ def run_quarantine(lines: DataFrame, path: str, layout: str = "schedule") -> Non
         *[F.struct(F.lit(p.name).alias("profile"), F.col(f"reason_{p.name}").alias("reason")) for p in profiles]
     )
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    outcomes = judged.select(*keep, F.inline(verdicts)).withColumn("outcome", outcome)
-    outcomes.write.mode("errorifexists").partitionBy("outcome", "profile").parquet(path)
+    return judged.select(*keep, F.inline(verdicts)).withColumn("outcome", outcome)
+
+
+def run_quarantine(lines: DataFrame, path: str, layout: str = "schedule") -> None:
+    """Judge delivered lines under every profile and store them under ``path``; fails if it exists.
+
+    The folder ``outcome=rejected`` holds every rejected (line, profile) with
+    its reason, and ``outcome=accepted`` the accepted ones, each partitioned by
+    ``profile`` and with the line's parsed fields. Lines are read, parsed and
+    judged once, and written by one job.
+    """
+    line_outcomes(lines, layout).write.mode("errorifexists").partitionBy("outcome", "profile").parquet(path)
 
 
-def read_quarantine(spark: SparkSession, path: str, outcome: str = "rejected") -> DataFrame:
-    """The ``rejected`` or ``accepted`` lines that :func:`run_quarantine` stored."""
-    return spark.read.parquet(path).where(F.col("outcome") == outcome).drop("outcome")
+def read_quarantine(spark: SparkSession, path: str, outcome: str = "rejected", layout: str = "schedule") -> DataFrame:
+    """The ``rejected`` or ``accepted`` lines that :func:`run_quarantine` or its streaming job stored; none if there were no lines."""
+    fields = ", ".join(f"{x} string" for x in (SCHEDULE_FIELDS if layout == "schedule" else DEPT_FIELDS))
+    schema = f"line_id long, file_name string, arrived_at timestamp, n_fields int, {fields}, reason string, outcome string, profile string"
+    if not path_exists(spark, path):  # a job that never saw a line
+        return spark.createDataFrame([], schema).drop("outcome")
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def bad_enrollment_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -481,3 +481,21 @@ DISTINCT_ROOMS_ANY_SPAN_SQL = f"""WITH {_SCHED}, calendar AS (
 )
 SELECT hall, from_semester_id, to_semester_id, count(DISTINCT room) AS rooms
 FROM used JOIN spans ON place BETWEEN first AND last GROUP BY ALL"""
+
+DELIVERY_SESSIONS_SQL = """
+WITH placed AS (
+  SELECT string_split(file_name, '/')[2] AS semester_id, file_name, arrived_at
+  FROM schedule_lines WHERE len(string_split(file_name, '/')) >= 3
+), numbered AS (
+  SELECT *, sum(late) OVER (PARTITION BY semester_id ORDER BY arrived_at) AS delivery FROM (
+    SELECT *, CASE WHEN arrived_at - lag(arrived_at) OVER (PARTITION BY semester_id ORDER BY arrived_at)
+                        > INTERVAL 720 HOURS THEN 1 ELSE 0 END AS late FROM placed
+  )
+), single AS (
+  SELECT semester_id, delivery, min(arrived_at) AS started_at, max(arrived_at) AS ended_at,
+         count(DISTINCT file_name) AS files, count(*) AS lines
+  FROM numbered GROUP BY semester_id, delivery
+)
+SELECT semester_id, started_at, ended_at, files, lines,
+       date_sub('hour', lag(ended_at) OVER (PARTITION BY semester_id ORDER BY delivery), started_at) // 24 AS silent_days
+FROM single"""

@@ -18,13 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classgrid.functions.days import day_letters
 from classgrid.operators.aggregates import band_histogram, extremes_summary
-from classgrid.operators.cleaning import P1, P5, SCHEDULE_PROFILES, accept, with_reasons
+from classgrid.operators.cleaning import P1, P5, accept
 from classgrid.operators.transforms import SECTION_KEYS
+from classgrid.plans.lines import line_outcomes
 from classgrid.plans.reports import p5_band_lines
 from classgrid.plans.sections import merge_latest, read_latest, section_versions
 from classgrid.sources.maintained import read_maintained
 from classgrid.session import utc_date
-from classgrid.sources.lines import SCHEDULE_FIELDS, parse_schedule_lines
+from classgrid.sources.lines import parse_schedule_lines
 from classgrid.sources.reports import report_lines
 from classgrid.streaming.tables import replace_rows, write_batch
 
@@ -39,7 +40,7 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-def _start(
+def start(
     stream: DataFrame,
     checkpoint_dir: str,
     sink,
@@ -47,6 +48,7 @@ def _start(
     trigger: str,
     name: str,
 ) -> StreamingQuery:
+    """Run ``sink`` on every micro-batch of ``stream``, until stopped or, with ``available_now``, until all files are read."""
     writer = (
         stream.writeStream.queryName(name)
         .outputMode(output_mode)
@@ -90,7 +92,7 @@ def start_room_day_usage(
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_rows(table_path, batch, ("semester", "day", "location"), "semester")
 
-    return _start(updates, checkpoint_dir, publish, "update", trigger, "room_day_usage")
+    return start(updates, checkpoint_dir, publish, "update", trigger, "room_day_usage")
 
 
 # -- section counts per year and size band ------------------------------------
@@ -115,7 +117,7 @@ def start_year_band_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_rows(table_path, batch, ("year", "band"))
 
-    return _start(updates, checkpoint_dir, publish, "update", trigger, "year_band_counts")
+    return start(updates, checkpoint_dir, publish, "update", trigger, "year_band_counts")
 
 
 # -- validation with a quarantine ---------------------------------------------
@@ -124,42 +126,25 @@ def start_year_band_counts(
 def start_quarantine(
     spark: SparkSession,
     source_dir: str,
-    quarantine_dir: str,
-    clean_dir: str,
+    path: str,
     checkpoint_dir: str,
     trigger: str = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Validate each arriving line under every schedule profile.
+    """Validate each arriving line under every schedule profile and store the outcomes under ``path``.
 
-    Rejected (line, profile) rows with their first failed rule go to
-    ``quarantine_dir``; accepted lines go to ``clean_dir`` partitioned by
-    profile. Each micro-batch writes its own ``batch_id`` partition, so a
-    restart that replays a batch rewrites it instead of adding copies.
+    As in :func:`classgrid.plans.lines.run_quarantine`, rejected (line,
+    profile) rows with their first failed rule and accepted lines get folders
+    of their own. Lines are judged and written once. Each micro-batch has its
+    own ``batch_id`` partition, so a restart that replays a batch rewrites it
+    instead of adding copies.
     """
-    keep = ("line_id", "file_name", "arrived_at", "n_fields", *SCHEDULE_FIELDS)
-    parsed = parse_schedule_lines(line_stream(spark, source_dir, max_files_per_trigger)).select(*keep)
-    judged = with_reasons(parsed, SCHEDULE_PROFILES)
-    verdicts = F.array(
-        *[F.struct(F.lit(p.name).alias("profile"), F.col(f"reason_{p.name}").alias("reason")) for p in SCHEDULE_PROFILES]
-    )
+    outcomes = line_outcomes(line_stream(spark, source_dir, max_files_per_trigger))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        # One judged row per line is kept for both writes; each write explodes it per profile.
-        batch = batch.persist()
-        try:
-            outcomes = batch.select(*keep, F.inline(verdicts))
-            write_batch(outcomes.where(F.col("reason").isNotNull()), quarantine_dir, batch_id)
-            write_batch(outcomes.where(F.col("reason").isNull()).drop("reason"), clean_dir, batch_id, ("profile",))
-        finally:
-            batch.unpersist()
-
-    return _start(judged, checkpoint_dir, route, "append", trigger, "quarantine")
-
+        write_batch(batch, path, batch_id, ("outcome", "profile"))
 
-def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """The quarantine written by :func:`start_quarantine`: ``line_id, profile, reason``."""
-    return spark.read.parquet(quarantine_dir).select("line_id", "profile", "reason")
+    return start(outcomes, checkpoint_dir, route, "append", trigger, "quarantine")
 
 
 # -- latest version of each section -------------------------------------------
@@ -186,7 +171,7 @@ def start_latest_sections(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, table_path, batch, buckets)
 
-    return _start(versions, checkpoint_dir, merge, "append", trigger, "latest_sections")
+    return start(versions, checkpoint_dir, merge, "append", trigger, "latest_sections")
 
 
 def read_latest_sections(spark: SparkSession, table_path: str) -> DataFrame:
@@ -227,7 +212,7 @@ def start_term_line_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_rows(table_path, batch, ("semester_id",))
 
-    return _start(updates, checkpoint_dir, publish, "update", trigger, "term_line_counts")
+    return start(updates, checkpoint_dir, publish, "update", trigger, "term_line_counts")
 
 
 # -- incremental daily report -------------------------------------------------

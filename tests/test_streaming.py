@@ -12,6 +12,7 @@ from classgrid.operators.cleaning import P1, P5, SCHEDULE_PROFILES, accept, reje
 from classgrid.operators.aggregates import distinct_sections
 from classgrid.operators.transforms import expand_days
 from classgrid.plans import reports as R
+from classgrid.plans.lines import read_quarantine
 from classgrid.plans import sections as S
 from classgrid.sources.lines import parse_schedule_lines
 from classgrid.streaming import jobs
@@ -55,15 +56,15 @@ def test_room_day_usage_restarts_without_double_counting(spark, tmp_dir):
 def test_quarantine_and_latest_sections(spark, tmp_dir):
     lines = deliveries(spark)
     landing = f"{tmp_dir}/in"
-    q, c, table_path = f"{tmp_dir}/q", f"{tmp_dir}/c", f"{tmp_dir}/latest"
+    q, table_path = f"{tmp_dir}/q", f"{tmp_dir}/latest"
     deliver(lines, landing, ["registrar/1/a.csv", "registrar/1/b.csv"])
-    jobs.start_quarantine(spark, landing, q, c, f"{tmp_dir}/ck1", max_files_per_trigger=1).awaitTermination()
+    jobs.start_quarantine(spark, landing, q, f"{tmp_dir}/ck1", max_files_per_trigger=1).awaitTermination()
     jobs.start_latest_sections(spark, landing, table_path, f"{tmp_dir}/ck2", max_files_per_trigger=1).awaitTermination()
     deliver(lines, landing, ["registrar/1/c.csv"])
-    jobs.start_quarantine(spark, landing, q, c, f"{tmp_dir}/ck1").awaitTermination()
+    jobs.start_quarantine(spark, landing, q, f"{tmp_dir}/ck1").awaitTermination()
     jobs.start_latest_sections(spark, landing, table_path, f"{tmp_dir}/ck2").awaitTermination()
     parsed = parse_schedule_lines(lines)
-    assert rows_of_spark(jobs.read_quarantine(spark, q)) == rows_of_spark(rejections(parsed, SCHEDULE_PROFILES))
+    assert rows_of_spark(read_quarantine(spark, q).select("line_id", "profile", "reason")) == rows_of_spark(rejections(parsed, SCHEDULE_PROFILES))
     latest = S.latest_versions(S.section_versions(parsed))
     assert rows_of_spark(jobs.read_latest_sections(spark, table_path).select(*latest.columns)) == rows_of_spark(latest)
 
