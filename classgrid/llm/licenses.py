@@ -5,7 +5,8 @@ the text is aligned with the template: words that occur exactly once in both
 are matched, their longest increasing run is kept as anchors, and the gaps
 between anchors are aligned in the same way. The share of the template's words
 that find a partner is its coverage, so changed names, dates and line breaks
-do little harm. Licenses whose wordings are nearly the same, such as versions
+do little harm, except in the words that name the license or its version: those
+must all be there. Licenses whose wordings are nearly the same, such as versions
 of one license, are variants: where several fit, the closest is reported.
 """
 
@@ -23,6 +24,9 @@ from classgrid.llm.words import LOWER_UNSIGNED, slices, split_words
 from classgrid.sources.tables import table
 
 LEAST_COVERAGE = 0.75
+NOTICE_WORDS = 20  # shorter templates are notices, which say little but the license's name
+# What notices of any license may say; all their other words name the license.
+COMMON_WORDS = "a all generic international is license licensed released the this under unported version work"
 REACH = 2  # a license may be spread over this many times its own length
 SCAN_SCHEMA = "doc_id long, license string, first_word long, last_word long, coverage double"
 
@@ -178,6 +182,16 @@ def _variants(templates: dict[str, list[int]]) -> list[list[str]]:
     return groups
 
 
+def _naming(templates: dict[str, list[int]], groups: list[list[str]], common: set[int]) -> dict[str, list[set[int]]]:
+    """Sets of words that tell each template from others: a notice's name, and what each variant of a longer text lacks."""
+    naming = {}
+    for group in groups:
+        for name in group:
+            own = set(templates[name])
+            naming[name] = [own - common] if len(templates[name]) < NOTICE_WORDS else [own - set(templates[x]) for x in group if x != name]
+    return naming
+
+
 def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataFrame:
     """``doc_id, license, first_word, last_word, coverage`` for every license found in ``docs`` (``doc_id, text``).
 
@@ -193,6 +207,8 @@ def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataF
     groups = _variants({name: x.tolist() for name, x in templates.items()})
     least = {name: int(np.ceil(LEAST_COVERAGE * len(x))) for name, x in templates.items()}
     vocabulary = np.unique(known.hashes)
+    common = set(split_words(pa.array([COMMON_WORDS]), LOWER_UNSIGNED).hashes.tolist())
+    naming = _naming({name: x.tolist() for name, x in templates.items()}, groups, common)
 
     def found(hashes: np.ndarray, near: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, str, int, int, float]]:
         present = np.unique(hashes[near])
@@ -210,17 +226,21 @@ def scan_licenses(docs: DataFrame, licenses: dict[str, str] = LICENSES) -> DataF
                     continue
                 doc = int(np.searchsorted(first, start, "right")) - 1
 
-                def align(start: int, name: str, stop: int = int(first[doc + 1])) -> tuple[int, float, str, int, int]:
-                    """Aligned words, coverage, name, and the places of the first and last aligned word."""
+                def align(start: int, name: str, stop: int = int(first[doc + 1])) -> tuple[int, float, str, int, int, bool]:
+                    """Aligned words, coverage, name, places of the first and last aligned word, and whether the name is there."""
                     size = len(templates[name])
                     matched = patience_align(hashes[start : min(start + REACH * size, stop)].tolist(), templates[name].tolist())
-                    return len(matched), len(matched) / size, name, *(start + matched[i][0] if matched else start for i in (0, -1))
+                    aligned = {int(templates[name][j]) for _, j in matched}
+                    named = all(len(x & aligned) >= (LEAST_COVERAGE if size >= NOTICE_WORDS else 1) * len(x) for x in naming[name])
+                    return len(matched), len(matched) / size, name, *(start + matched[i][0] if matched else start for i in (0, -1)), named
 
                 best = align(start, name)
                 if best[0] >= least[name]:
                     # From the first aligned word on, every variant has its whole reach.
-                    others = [align(best[3], x) for x in group]
-                    _, coverage, name, begin, end = max([best, *(x for x in others if x[0] >= least[x[2]])])
+                    fitting = [x for x in (best, *(align(best[3], x) for x in group)) if x[0] >= least[x[2]] and x[5]]
+                    if not fitting:
+                        continue
+                    _, coverage, name, begin, end, _ = max(fitting)
                     past = end + 1
                     yield doc, name, begin - int(first[doc]), end - int(first[doc]), coverage
 

@@ -69,22 +69,21 @@ def assign_shards(docs: DataFrame, tree: list[Shard]) -> DataFrame:
     ``SLOT_BLOCK_ROWS`` rows, so no task ranks a whole shard.
     """
     blocks = docs.count() // SLOT_BLOCK_ROWS + 1
-    placed = docs.drop("shard", "slot").withColumns(
-        {"shard": shard_of(F.col("doc_id"), tree), "_block": F.pmod(F.xxhash64("doc_id", F.lit("slot block")), F.lit(blocks))}
-    )
-    sizes = placed.groupBy("shard", "_block").count()
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    ranked = placed.withColumn("_rank", F.row_number().over(Window.partitionBy("shard", "_block").orderBy("doc_id")) - 1)
-    return ranked.join(starts, ["shard", "_block"]).select(
-        *(x for x in docs.columns if x not in ("shard", "slot")), "shard", (F.col("_start") + F.col("_rank")).alias("slot")
-    )
+    block = F.pmod(F.xxhash64("doc_id", F.lit("slot block")), F.lit(blocks))
+    # The documents' own columns stay together, so none can clash with those that count.
+    placed = docs.drop("shard", "slot").select(F.struct("*").alias("row"), "doc_id", shard_of(F.col("doc_id"), tree).alias("shard"), block.alias("block"))
+    sizes = placed.groupBy("shard", "block").count()
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("shard", "block").orderBy("doc_id")) - 1)
+    return ranked.join(starts, ["shard", "block"]).select("row.*", "shard", (F.col("start") + F.col("rank")).alias("slot"))
 
 
 def write_shards(docs: DataFrame, folder: str, tree: list[Shard]) -> DataFrame:
     """Store ``docs`` as one folder of Parquet files per shard and return what was stored."""
-    assign_shards(docs, tree).write.partitionBy("shard").parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    assigned = assign_shards(docs, tree)
+    assigned.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
 def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:

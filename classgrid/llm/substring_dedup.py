@@ -60,7 +60,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     period = _period(window)
     cover, anchor = np.array(COVERS[period]), window - period + 1
-    docs = docs.drop("n_words", "n_removed")
+    # The search adds a column of this name for a while; one of the documents' own steps aside.
+    docs = docs.drop("n_words", "n_removed").withColumnsRenamed({"places": "documents' places"})
     texts = docs.where(F.col("doc_id").isNotNull())
     buckets = bucket_count(texts)
 
@@ -90,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     known = texts.join(repeated.hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, "places")
     unknown = docs.where(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("binary"))
-    return known.unionByName(unknown).mapInArrow(cut, schema)
+    return known.unionByName(unknown).mapInArrow(cut, schema).withColumnsRenamed({"documents' places": "places"})
 
 
 def _owners(part: pa.RecordBatch, words: Words) -> np.ndarray:
