@@ -29,7 +29,7 @@ from classgrid.sources.tables import table
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
-BLOCK_DOCUMENTS = 20_000
+BLOCK_DOCUMENTS = 4_000
 OPEN_DOCUMENTS = 12  # left to the last step, which tries all 2 ** 12 ways to round them
 EXACT = 1e-9
 
