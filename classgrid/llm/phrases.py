@@ -31,6 +31,7 @@ MOST_WORDS = 3
 LEAST_COUNT = 10
 INSIDE_PERCENT = 50
 BEST = 2_000
+PARTS = 64
 UNKNOWN = "und"
 BUCKET_BYTES = 4_000_000
 CHUNK_WORDS = 1 << 20
@@ -249,8 +250,11 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BE
     scored = cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"]).groupBy("lang", "phrase", "size", "a").agg(weakest)
     longer = phrases.where("size = 3").select("lang", F.explode(F.array(both, behind)).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where((F.col("size") == 3) | F.col("longer").isNull() | (100 * F.col("longer") < INSIDE_PERCENT * F.col("a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # The best of a language are among the best of its parts, which many tasks can rank.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    first_of_parts = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= best)
+    ranked = first_of_parts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
