@@ -7,6 +7,8 @@ folder, so a lost executor repeats a part of one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,24 @@ from classgrid.session import work_path
 from classgrid.sources.tables import table
 
 
+LEAST_ITEM_WORDS = 5  # shorter benchmark items are common phrases, which also stand in clean documents
+
+
+def beside_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """Apply an operator that adds the columns ``added``; own columns of these names are kept and the added ones dropped."""
+    aside = {x: f"own {x}" for x in docs.columns if x.lower() in added}
+    result = operator(docs.withColumnsRenamed(aside)).drop(*added)
+    return result.withColumnsRenamed({other: x for x, other in aside.items()}).select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language, and fill in a missing ``lang``."""
     model = train(docs.where(~held_out(F.col("doc_id"))).select("text", "lang"))
-    known = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+    def known(rows: DataFrame) -> DataFrame:
+        return identify_languages(rows, model).where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return beside_own_columns(docs, known, "lang_pred", "score")
 
 
 def one_row_of_each_document(docs: DataFrame) -> DataFrame:
@@ -46,13 +61,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that several documents share from the texts."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = beside_own_columns(docs, remove_repeated_passages, "n_words", "n_removed")
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    marked = mark_benchmark_items(docs, table(spark, sf_dir, "benchmark"))
-    return marked.where(F.size("benchmark_hits") == 0).select(docs.columns)
+    """Drop documents that hold a benchmark item of at least ``LEAST_ITEM_WORDS`` words."""
+    items = table(spark, sf_dir, "benchmark")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return mark_benchmark_items(rows, items).where(~F.exists("benchmark_hits", lambda hit: hit["item_words"] >= LEAST_ITEM_WORDS))
+
+    return beside_own_columns(docs, clean, "benchmark_hits")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +90,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the packed pieces."""
+    """Apply all stages to ``documents`` and return the packed pieces.
+
+    Columns beyond those that the stages need pass through them unchanged, up to
+    the last one, whatever their names.
+    """
     folder, docs = work_path(spark, "corpus"), table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
