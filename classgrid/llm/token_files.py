@@ -34,6 +34,7 @@ from classgrid.sources.tables import table
 BLOCK = 1024
 FITTING_PERCENT = 98
 HELD_IDS = 1_000_000
+TASK_IDS = 4_000_000  # that one task reads back
 HEAD = np.dtype([("least", "<u4"), ("n", "<u2"), ("n_exceptions", "<u2"), ("width", "u1")])
 INDEX_SCHEMA = "part int, file string, doc_id long, at long, n_tokens long"
 
@@ -178,7 +179,9 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     files = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("held"))
     before = F.coalesce(F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = index.join(files.select("file", before.alias("before")), "file").withColumn("start", F.col("before") + F.col("at"))
-    return placed.select("file", "at", "doc_id", "start", "n_tokens").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    tasks = (index.agg(F.sum("n_tokens")).first()[0] or 0) // TASK_IDS + 1
+    dealt = placed.select("file", "at", "doc_id", "start", "n_tokens").repartition(tasks, "file", F.floor(F.col("at") / HELD_IDS))
+    return dealt.sortWithinPartitions("file", "at").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:

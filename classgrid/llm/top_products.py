@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from classgrid.session import work_path
 from classgrid.sources.tables import table
 
 TOP = 5
@@ -92,7 +93,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) ->
     its own query's result; ties go to the smaller id. Rows with a null id or
     vector, or with a null or non-finite component, take no part. Shorter
     vectors count as ending in zeros. Fewer than ``k`` candidates give fewer
-    rows. Other columns are ignored.
+    rows. Rows that repeat an id are results of their own, but never of that id's
+    query. Other columns are ignored.
     """
     sound = F.col("vec_id").isNotNull() & F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), F.lit(False))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
@@ -141,8 +143,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) ->
                     yield pa.RecordBatch.from_pydict({name: pa.array(x, pa.int64()) for name, x in columns.items()})
 
     by_length = vectors.repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
-    blocks = by_length.mapInArrow(candidate_blocks, BLOCK_SCHEMA)
-    asked = queries.mapInArrow(query_blocks, QUERY_SCHEMA)
+    # Every block of queries meets many blocks of vectors, so both are stored first and made only once.
+    spark, folder = vectors.sparkSession, work_path(vectors.sparkSession, "vector-blocks")
+    by_length.mapInArrow(candidate_blocks, BLOCK_SCHEMA).write.parquet(f"{folder}/vectors")
+    queries.mapInArrow(query_blocks, QUERY_SCHEMA).write.parquet(f"{folder}/queries")
+    blocks, asked = spark.read.parquet(f"{folder}/vectors"), spark.read.parquet(f"{folder}/queries")
     # Blocks of queries meet blocks of vectors; each row stands for thousands.
     met = blocks.join(asked, F.col("longest") >= F.col("reach"))
     hits = met.mapInArrow(search, "query_id long, vec_id long, score long")

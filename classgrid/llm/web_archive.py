@@ -30,6 +30,7 @@ LEAST_REVISIT_BYTES = 100
 BLOCK_CAPTURES = 1000
 FILE_BYTES = 256_000_000
 RANGE_BYTES = 4_000_000
+TASK_BYTES = 16_000_000  # of archives, as stored, that one task reads
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE_SCHEMA = "url_key string, file string, at long, size long"
 RECORD_SCHEMA = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
@@ -196,7 +197,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 yield _table([parse_record(raw[a - at[i] : a - at[i] + n]) for a, n in zip(at[i:j], sizes[i:j], strict=True)], RECORD_SCHEMA)
                 i = j
 
-    return captures.repartition("file").sortWithinPartitions("file", "at").mapInArrow(read, RECORD_SCHEMA)
+    tasks = (captures.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES + 1
+    dealt = captures.repartition(tasks, "file", F.floor(F.col("at") / RANGE_BYTES))
+    return dealt.sortWithinPartitions("file", "at").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
