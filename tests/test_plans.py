@@ -24,6 +24,9 @@ EXTRA = {
 QUERIES = {name: fn for name, (fn, _) in CASES.items() if name not in WRITING and name != "cross_listed_groups"}
 QUERIES.update(EXTRA)
 
+# Composing accents takes Python, but only for distinct spellings and the room inventory, never for raw lines.
+PYTHON_ON_SPELLINGS = {"match_locations_to_inventory"}
+
 SPLIT = "split(rtrim(CASE WHEN EndsWith(value"
 
 
@@ -38,7 +41,8 @@ def test_plan(spark, sf_small, name):
     # A line is split at most once per scan of a line table.
     assert plan.count(SPLIT) <= line_scans
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
-        assert marker not in plan
+        for node in re.findall(rf"{marker}[^\n]*", plan) if marker in plan else []:
+            assert name in PYTHON_ON_SPELLINGS and "canonical_text" in node
     # A single-partition exchange may only gather one partial row per task for a global aggregate.
     plan_lines = plan.splitlines()
     for i, text in enumerate(plan_lines):
