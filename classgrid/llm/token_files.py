@@ -21,13 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from classgrid.llm.encoding import default_tokenizer, encoder
+from classgrid.llm.files import file_system
 from classgrid.session import work_path
 from classgrid.sources.tables import table
 
@@ -68,7 +68,7 @@ class Writer:
     """Appends ids to one file; ``close`` writes the block offsets."""
 
     def __init__(self, path: str):
-        system, inner = FileSystem.from_uri(path)
+        system, inner = file_system(path)
         self.file, self.held, self.n_held, self.n_ids, self.starts = system.open_output_stream(inner), [], 0, 0, []
 
     def add(self, ids: bytes) -> int:
@@ -99,7 +99,7 @@ class Reader:
     """Reads ranges of ids from one file."""
 
     def __init__(self, path: str):
-        system, inner = FileSystem.from_uri(path)
+        system, inner = file_system(path)
         self.file = system.open_input_file(inner)
         size = self.file.size()
         n = int(np.frombuffer(self.file.read_at(8, size - 8), "<u8")[0])
@@ -144,7 +144,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         if writer:
             writer.close()
 
-    FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
+    system, inner = file_system(folder)
+    system.create_dir(inner, recursive=True)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")

@@ -19,10 +19,10 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classgrid.llm.files import file_system
 from classgrid.session import work_path
 from classgrid.sources.tables import table
 
@@ -108,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     revisits = large.join(shared, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner = FileSystem.from_uri(folder)
+        system, inner = file_system(folder)
         file, at = None, 0
         for batch in batches:
             captures = []
@@ -138,7 +138,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 keys = part.column("url_key")
                 yield _table([(keys[0].as_py(), keys[-1].as_py(), sink.getvalue().to_pybytes())], "first_key string, last_key string, captures binary")
 
-    system, inner = FileSystem.from_uri(folder)
+    system, inner = file_system(folder)
     system.create_dir(inner, recursive=True)
     decided = hashed.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to")
     decided.mapInArrow(write, CAPTURE_SCHEMA).write.parquet(f"{folder}/captures")
@@ -182,7 +182,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The archived records of index entries, as ``RECORD_SCHEMA``; neighbours in a file are fetched in one range."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner = FileSystem.from_uri(folder)
+        system, inner = file_system(folder)
         file, name = None, None
         for batch in batches:
             files, at, sizes = (batch.column(x).to_pylist() for x in ("file", "at", "size"))
