@@ -499,3 +499,36 @@ WITH placed AS (
 SELECT semester_id, started_at, ended_at, files, lines,
        date_sub('hour', lag(ended_at) OVER (PARTITION BY semester_id ORDER BY delivery), started_at) // 24 AS silent_days
 FROM single"""
+
+DEPARTMENT_GROWTH_SQL = f"""WITH {_DEPT}, latest AS (
+  SELECT semester_id, course_num, department, {_ENROLLED} AS enrolled FROM dept WHERE {S.accepted(P4)}
+  QUALIFY row_number() OVER (PARTITION BY {_HISTORY_KEYS} ORDER BY arrived_at DESC, line_id DESC) = 1
+), totals AS (
+  SELECT department, year, count(DISTINCT course_num) AS courses, count(*) AS sections,
+         CAST(sum(enrolled) AS BIGINT) AS students, sum(enrolled) / count(*) AS mean_size
+  FROM latest JOIN terms USING (semester_id) GROUP BY department, year
+)
+SELECT t.*, t.courses - b.courses AS courses_change, t.students - b.students AS students_change,
+       t.mean_size - b.mean_size AS mean_size_change
+FROM totals t LEFT JOIN totals b ON t.department = b.department AND t.year = b.year + 1"""
+
+OVERFULL_SECTION_MOVES_SQL = f"""{_LATEST}, meeting AS (
+  SELECT {_HISTORY_KEYS}, enrolled, {_HALL} AS hall, {_ROOM} AS room,
+         list_distinct(regexp_extract_all({S.day_pattern('days')}, '(?s).')) AS meets,
+         {_SLOT_PART[0]} * 60 + {_SLOT_PART[1]} AS first_minute, {_SLOT_PART[2]} * 60 + {_SLOT_PART[3]} AS last_minute
+  FROM (SELECT *, {_TRIMMED_SLOT} AS slot FROM latest) WHERE regexp_full_match(slot, '{_CLOCK}-{_CLOCK}')
+), timed AS (SELECT * FROM meeting WHERE len(meets) > 0 AND last_minute > first_minute),
+seated AS (
+  SELECT semester_id, hall, room, max(seats) AS seats FROM room_term_seats WHERE seats IS NOT NULL GROUP BY ALL
+), overfull AS (
+  SELECT t.*, s.seats, row_number() OVER () AS request
+  FROM timed t JOIN seated s USING (semester_id, hall, room) WHERE t.enrolled > s.seats
+), free AS (
+  SELECT o.request, s.hall, s.room, s.seats FROM overfull o
+  JOIN seated s ON s.semester_id = o.semester_id AND s.seats >= o.enrolled
+  ANTI JOIN timed t ON t.semester_id = o.semester_id AND t.hall = s.hall AND t.room = s.room
+    AND t.first_minute < o.last_minute AND t.last_minute > o.first_minute AND list_has_any(t.meets, o.meets)
+  QUALIFY row_number() OVER (PARTITION BY o.request ORDER BY s.seats, s.hall, s.room) = 1
+)
+SELECT {_HISTORY_KEYS}, enrolled, o.hall, o.room, o.seats, f.hall AS new_hall, f.room AS new_room, f.seats AS new_seats
+FROM overfull o LEFT JOIN free f USING (request)"""
