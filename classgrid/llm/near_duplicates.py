@@ -5,9 +5,10 @@ bins whose smallest members form its signature; empty bins borrow from bins
 that a fixed random order picks, so even tiny sets have full signatures.
 Documents that agree on a band of four values share a bucket. Within a bucket
 only edges to one member, its centre, are confirmed, so a bucket of any size
-gives at most one edge per member. Members of a bucket that did not come
-together this way are compared by their signatures, and the likely pairs are
-confirmed as well.
+gives at most one edge per member. A centre that resembles none of the others
+leaves similar members apart. Members of buckets that still hold several
+groups are therefore hashed again into longer bands, whose buckets hold little
+but similar documents, and each new bucket is linked as a star as well.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgrid.llm.words import LOWER, mix, slices, split_words
@@ -26,12 +27,11 @@ from classgrid.sources.tables import table
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BANDS, BAND_ROWS = 32, 4
-SKETCH_BINS, FIRST_BINS = 1024, 256
-PART_MEMBERS = 2_000
-# Linked documents agree in three quarters of their bins on average; these are four standard deviations less.
-LEAST_FIRST, LEAST_AGREEMENT = 164, 712
-SMALL_SET = 64  # the agreement of sets this small varies more, so they are compared by their shingles
+BINS, BAND_ROWS = 128, 4
+# Bins and band lengths for documents still apart. A pair at the threshold shares 13 and 11 such bands on average.
+FURTHER = ((1024, 8), (4096, 12))
+PROBES = 16
+SIGNED_TOGETHER = 500  # sets per step, which bounds the memory of their signatures
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
@@ -48,45 +48,60 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def signatures(sets: list[np.ndarray], n_bins: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """One-permutation MinHash values of sets that are not empty, with every empty bin filled from another."""
+def signatures(sets: list[np.ndarray], n_bins: int = BINS) -> np.ndarray:
+    """One-permutation MinHash values of sets that are not empty, with every empty bin filled from another.
+
+    An empty bin tries ``PROBES`` others in an order of its own. If all are
+    empty too, as in tiny sets, it takes the filled bin that it ranks first.
+    """
     values, filled = np.zeros((len(sets), n_bins), np.uint64), np.zeros((len(sets), n_bins), bool)
     for i, hashes in enumerate(sets):
         bins = (hashes >> np.uint64(64 - n_bins.bit_length() + 1)).astype(np.int64)
         first = np.flatnonzero(np.diff(bins, prepend=-1))  # hashes are sorted, so a bin begins with its smallest
         values[i, bins[first]], filled[i, bins[first]] = hashes[first], True
     rows, columns = np.nonzero(~filled)
-    tries = 0
-    while len(rows):
-        tries += 1
+    for tries in range(1, PROBES + 1):
         source = (mix(columns.astype(np.uint64) + np.uint64(n_bins * tries)) % np.uint64(n_bins)).astype(np.int64)
         found = filled[rows, source]
         values[rows[found], columns[found]] = values[rows[found], source[found]]
         rows, columns = rows[~found], columns[~found]
+    cuts = np.flatnonzero(np.diff(rows, prepend=-1, append=len(sets)))
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        own, empty = np.flatnonzero(filled[rows[start]]), columns[start:end]
+        ranks = mix(((empty[:, None] + n_bins * (PROBES + 1)) * n_bins + own).astype(np.uint64))
+        values[rows[start], empty] = values[rows[start], own[ranks.argmin(axis=1)]]
     return values
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One key for each of ``BANDS`` bands of ``BAND_ROWS`` signature values."""
-    bands = values.reshape(-1, BANDS, BAND_ROWS)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :]
-    for i in range(BAND_ROWS):
+def band_keys(values: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
+    """One key for each band of ``rows`` signature values."""
+    n = values.shape[1] // rows
+    bands = values[:, : n * rows].reshape(-1, n, rows)
+    keys = np.arange(1, n + 1, dtype=np.uint64)[None, :]
+    for i in range(rows):
         keys = mix(keys * np.uint64(31) + bands[:, :, i])
     return keys.view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            sets = shingle_sets(part.column("text"))
-            own = [i for i, x in enumerate(sets) if len(x)]
-            keys, bands = [None] * len(sets), [None] * len(sets)
-            for i, row in zip(own, band_keys(signatures([sets[i] for i in own])), strict=True):
-                # Sums of two scramblings and the size tell sets apart.
-                keys[i] = np.array([len(sets[i]), sets[i].sum(), mix(sets[i] ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
-                bands[i] = row
-            columns = [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
+def _signed(docs: DataFrame, n_bins: int = BINS, rows: int = BAND_ROWS) -> DataFrame:
+    """Size, identity and band keys of each document's shingle set."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = shingle_sets(part.column("text"))
+                own = [i for i, x in enumerate(sets) if len(x)]
+                keys, bands = [None] * len(sets), [None] * len(sets)
+                for at in range(0, len(own), SIGNED_TOGETHER):
+                    some = own[at : at + SIGNED_TOGETHER]
+                    for i, row in zip(some, band_keys(signatures([sets[i] for i in some], n_bins), rows), strict=True):
+                        # Sums of two scramblings and the size tell sets apart.
+                        keys[i] = np.array([len(sets[i]), sets[i].sum(), mix(sets[i] ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
+                        bands[i] = row
+                columns = [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
+
+    return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE_SCHEMA)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +129,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     folder = work_path(spark, "near-duplicates")
-    docs.select("doc_id", "text").mapInArrow(_sign, SIGNATURE_SCHEMA).write.parquet(f"{folder}/signatures")
+    _signed(docs).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
     # Equal sets are one class, named by its smallest id; only classes are compared.
@@ -133,8 +148,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # First every member with its bucket's centre, then whoever that has left apart.
     _confirmed(members.where("a <> b").select("a", "b").distinct(), texts).write.parquet(f"{folder}/links/round=0")
     groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
-    _confirmed(_left_apart(members, groups, texts), texts).write.parquet(f"{folder}/links/round=1")
-    groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
+    for i, (n_bins, rows) in enumerate(FURTHER, 1):
+        apart = _divided(_placed(members, groups)).select(F.col("a").alias("doc_id")).distinct()
+        bands = _signed(texts.join(apart, "doc_id"), n_bins, rows)
+        bands.select(F.col("doc_id").alias("a"), "n_shingles", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/further/round={i}")
+        members = spark.read.parquet(f"{folder}/further/round={i}")
+        _confirmed(_star_edges(_placed(members, groups)), texts).write.parquet(f"{folder}/links/round={i}")
+        groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
     return _labelled(signed, classes, groups)
 
 
@@ -145,66 +165,26 @@ def _confirmed(edges: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text", "other_text").mapInArrow(_confirm, "a long, b long")
 
 
-def _left_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs from one bucket but different groups that are similar, as far as their sketches or small sets tell.
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets with the group each is in so far."""
+    return members.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
 
-    Large buckets are compared in parts of about ``PART_MEMBERS`` against each
-    other, so no task holds a whole one.
+
+def _divided(placed: DataFrame, *aggregates: Column) -> DataFrame:
+    """The members of buckets that hold more than one group, with ``aggregates`` of their bucket."""
+    buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), *aggregates)
+    return placed.join(buckets.where("low <> high").drop("low", "high"), "bucket")
+
+
+def _star_edges(placed: DataFrame) -> DataFrame:
+    """An edge from each member of a divided bucket to its centre, unless both are in one group or differ too much in size.
+
+    Each bucket draws its centre, so documents that share several buckets meet several centres.
     """
-    placed = members.select("a", "bucket").join(groups.withColumnRenamed("node", "a"), "a", "left")
-    placed = placed.select("a", "bucket", F.coalesce("component", "a").alias("component"))
-    divided = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    divided = divided.where("low <> high").select("bucket", F.ceil(F.col("n") / PART_MEMBERS).alias("parts"))
-    own, other = F.pmod(F.xxhash64("a"), F.col("parts")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    parted = placed.join(divided, "bucket").select("a", "bucket", "component", own.alias("own"), other.alias("other"))
-    blocks = parted.select("a", "bucket", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    sketches = texts.join(parted.select(F.col("a").alias("doc_id")).distinct(), "doc_id").mapInArrow(_sketch, "a long, sketch binary, bands binary, small binary")
-    found = blocks.join(sketches, "a").groupBy("bucket", "one", "two").applyInArrow(_alike, "a long, b long")
-    return found.distinct()
-
-
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A long signature of each text, one byte per bin, the keys of its bands, and all shingles of a small set."""
-    for batch in batches:
-        for part in slices(batch):
-            sets = shingle_sets(part.column("text"))
-            rows = signatures(sets, SKETCH_BINS).astype(np.uint8), band_keys(signatures(sets))
-            small = [x if len(x) <= SMALL_SET else x[:0] for x in sets]
-            columns = [pa.array([x.tobytes() for x in values], pa.binary()) for values in (*rows, small)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["a", "sketch", "bands", "small"])
-
-
-def _alike(block: pa.Table) -> pa.Table:
-    """The likely pairs of a part of a bucket, left to the first bucket that both are in."""
-    bucket, bands = block.column("bucket")[0].as_py(), np.frombuffer(b"".join(block.column("bands").to_pylist()), np.int64).reshape(-1, BANDS)
-    ids, component = block.column("a").to_numpy(), block.column("component").to_numpy()
-    sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BINS)
-    first = np.ascontiguousarray(sketch[:, :FIRST_BINS])
-    small = block.column("small").to_pylist()
-    sizes = np.array([len(x) // 8 for x in small])
-    ends = np.cumsum(sizes)
-    known, shingles = np.unique(np.frombuffer(b"".join(small), np.uint64), return_inverse=True)
-    own = np.zeros(len(known), bool)
-    one, two = [], []
-    for i in range(len(ids) - 1):
-        later = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-        exact = later[:0]
-        if sizes[i] and len(later):
-            exact, later = later[sizes[later] > 0], later[sizes[later] == 0]
-            mine = shingles[ends[i] - sizes[i] : ends[i]]
-            own[mine] = True
-            shared = np.concatenate([[0], np.cumsum(own[shingles[ends[i] :]])])
-            own[mine] = False
-            shared = shared[ends[exact] - ends[i]] - shared[ends[exact] - sizes[exact] - ends[i]]
-            exact = exact[100 * shared >= PERCENT * (sizes[i] + sizes[exact] - shared)]
-        later = later[(first[later] == first[i]).sum(axis=1) >= LEAST_FIRST]
-        later = later[(sketch[later] == sketch[i]).sum(axis=1) >= LEAST_AGREEMENT]
-        later = np.concatenate([exact, later])
-        later = later[bands[i][(bands[later] == bands[i]).argmax(axis=1)] == bucket]
-        one.append(np.maximum(ids[later], ids[i]))
-        two.append(np.minimum(ids[later], ids[i]))
-    empty = np.zeros(0, np.int64)
-    return pa.table({"a": np.concatenate([empty, *one]), "b": np.concatenate([empty, *two])})
+    drawn = F.min(F.struct(F.xxhash64("bucket", "a").alias("draw"), "a", "component", "n_shingles")).alias("centre")
+    least, most = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
+    edges = _divided(placed, drawn).where((F.col("component") != F.col("centre.component")) & (100 * least >= PERCENT * most))
+    return edges.select(F.greatest("a", "centre.a").alias("a"), F.least("a", "centre.a").alias("b")).distinct()
 
 
 def _labelled(signed: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from helpers import SCHEMA, documents, odd_texts, prose, shingles
 from pyspark.sql import functions as F
 
-from classgrid.llm.near_duplicates import _alike, _sketch, near_duplicate_groups
+from classgrid.llm.near_duplicates import _star_edges, near_duplicate_groups, signatures
 from classgrid.llm.substring_dedup import remove_repeated_passages
 from corpus_pipeline import cut_repeated_passages, keep_one_of_near_duplicates
 
@@ -84,12 +83,39 @@ def test_documents_in_several_rows_keep_their_text(spark):
 
 
 @pytest.mark.parametrize("seed", [264, 575])
-def test_similar_short_documents_of_a_bucket_are_compared(seed):
-    # 3 of 4 shingles are shared, but the sketches of these two pairs agree less than most.
+def test_similar_short_documents_are_linked(spark, seed):
+    # 3 of 4 shingles are shared.
     words = prose(seed, 8, 5_000)
-    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [" ".join(words[:7]), " ".join(words)]})
-    rows = pa.Table.from_batches(_sketch(iter([batch])))
-    one, other = (np.frombuffer(x, np.int64) for x in rows.column("bands").to_pylist())
-    bucket = one[one == other][0]
-    block = rows.append_column("bucket", pa.array([bucket] * 2)).append_column("component", pa.array([1, 2]))
-    assert _alike(block).to_pylist() == [{"a": 2, "b": 1}]
+    got = near_duplicate_groups(documents(spark, [" ".join(words[:7]), " ".join(words)]))
+    assert {r.component_id for r in got.collect()} == {1}
+
+
+def test_similar_documents_are_found_among_many_that_share_half(spark):
+    # All documents share a long passage, so most buckets hold many that are not similar; every tenth has a near copy.
+    passage, texts = prose(0, 60), []
+    for seed in range(1, 301):
+        texts.append(" ".join(passage + prose(seed, 50, 5_000)))
+        if seed % 10 == 0:
+            texts.append(" ".join(passage + prose(seed, 50, 5_000)[:-8] + prose(seed + 1_000, 8, 5_000)))
+    sets = {i: shingles(x) for i, x in enumerate(texts, 1)}
+    pairs = {(i, j) for i in sets for j in sets if i < j and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    got = near_duplicate_groups(documents(spark, texts)).where("not kept").collect()
+    assert len(pairs) == 30 and {(r.component_id, r.doc_id) for r in got} == pairs
+
+
+def test_a_bucket_gives_one_edge_per_member(spark):
+    members = spark.range(1, 2_001).selectExpr("id AS a", "100L AS n_shingles", "id % 2 AS bucket", "id AS component")
+    assert _star_edges(members).count() == 1_998
+    # Members of one group need no edge, nor do sets whose sizes rule a link out.
+    assert _star_edges(members.withColumn("component", F.lit(1))).count() == 0
+    assert _star_edges(members.withColumn("n_shingles", F.expr("1L << (a % 40)"))).count() < 200
+
+
+def test_signatures_agree_as_much_as_their_sets():
+    draw = np.random.default_rng(1)
+    for size in (4, 40, 400, 4_000):
+        shared = draw.integers(0, 1 << 64, size * 3 // 4, np.uint64)
+        one, other = (np.unique(np.append(shared, draw.integers(0, 1 << 64, n, np.uint64))) for n in (size - len(shared), 0))
+        values = signatures([one, other], 4_096)
+        assert abs((values[0] == values[1]).mean() - 0.75) < 0.05
+        assert set(values[0].tolist()) <= set(one.tolist())
