@@ -1,8 +1,8 @@
-"""Course-level analyses: cross-listed groups, an enrollment forecast, cycles of offerings and shifts of demand."""
+"""Course-level analyses: cross-listed groups, an enrollment forecast, cycles and bundles of offerings, shifts of demand."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classgrid.operators.cleaning import P5, accept
@@ -107,6 +107,36 @@ def course_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def course_bundles(spark: SparkSession, data_dir: str, least_years: int = 5, least_terms: int = 4) -> DataFrame:
+    """Sets of courses that were offered in exactly the same terms throughout a span of calendar years.
+
+    A bundle has two courses or more, spans at least ``least_years`` and shares
+    at least ``least_terms`` terms. A course that is offered nearly always
+    therefore joins only others like it, not every bundle. Only the longest
+    spans of a set of courses count: a bundle that keeps all its courses when
+    its span grows by a year is left out. One row per course of a bundle, as a
+    bundle may hold any number of them; ``from_year``, ``to_year`` and
+    ``semester_ids``, the shared terms, identify it.
+    """
+    terms = table(spark, data_dir, "terms").select("semester_id", "year")
+    calendar = terms.agg(F.array_sort(F.collect_set("year"))).scalar()
+    offered = accept(schedule(spark, data_dir), P5).select("semester_id", "course_num").distinct().join(terms, "semester_id")
+    # A course holds at most one entry per term of the calendar.
+    histories = offered.groupBy("course_num").agg(F.array_sort(F.collect_set(F.struct("year", "semester_id"))).alias("offered"))
+    years = histories.withColumn("years", calendar).select("*", F.explode("years").alias("from_year"))
+    spans = years.select("*", F.explode(F.filter("years", lambda year: year - F.col("from_year") >= least_years - 1)).alias("to_year"))
+    within = F.filter("offered", lambda x: x["year"].between(F.col("from_year"), F.col("to_year")))["semester_id"]
+    bundle = ("from_year", "to_year", "semester_ids")
+    shared = spans.select("course_num", "from_year", "to_year", within.alias("semester_ids")).where(F.size("semester_ids") >= least_terms)
+    sizes = shared.groupBy(*bundle).agg(F.count(F.lit(1)).alias("courses")).where("courses > 1")
+    members = shared.join(sizes, list(bundle))
+    # A longer span can only lose courses, so an equal number means the same courses.
+    earlier = F.lag("courses").over(Window.partitionBy("course_num", "to_year").orderBy("from_year"))
+    later = F.lead("courses").over(Window.partitionBy("course_num", "from_year").orderBy("to_year"))
+    grown = members.select("*", F.greatest(earlier, later).alias("kept"))
+    return grown.where(F.coalesce("kept", F.lit(0)) < F.col("courses")).select(*bundle, "courses", "course_num")
+
+
 def enrollment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's enrollment history as steady levels, which show when demand moved for good.
 

@@ -470,6 +470,23 @@ SELECT o.course_num, o.season, count(*) AS offerings, max(o.year) AS last_year,
        max(o.year) + any_value(c.gap) AS next_year
 FROM offered o LEFT JOIN cycles c ON o.course_num = c.course_num AND o.season = c.season GROUP BY o.course_num, o.season"""
 
+COURSE_BUNDLES_SQL = f"""{_LATEST}, offered AS (
+  SELECT DISTINCT course_num, semester_id, year FROM latest JOIN terms USING (semester_id)
+), years AS (SELECT DISTINCT year FROM terms),
+spans AS (SELECT a.year AS from_year, b.year AS to_year FROM years a JOIN years b ON b.year >= a.year + 4),
+held AS (
+  SELECT from_year, to_year, course_num, list(semester_id ORDER BY year, semester_id) AS semester_ids
+  FROM spans JOIN offered ON year BETWEEN from_year AND to_year GROUP BY ALL HAVING count(*) >= 4
+), bundles AS (
+  SELECT from_year, to_year, semester_ids, list(course_num ORDER BY course_num) AS members
+  FROM held GROUP BY ALL HAVING count(*) > 1
+)
+SELECT from_year, to_year, semester_ids, len(members) AS courses, unnest(members) AS course_num
+FROM bundles b WHERE NOT EXISTS (
+  FROM bundles o WHERE o.members = b.members AND o.from_year <= b.from_year AND o.to_year >= b.to_year
+    AND o.to_year - o.from_year > b.to_year - b.from_year
+)"""
+
 # The exact numbers that the estimates must come near.
 DISTINCT_ROOMS_ANY_SPAN_SQL = f"""WITH {_SCHED}, calendar AS (
   SELECT semester_id, row_number() OVER (ORDER BY starts_on, semester_id) AS place FROM terms
