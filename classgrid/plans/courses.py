@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classgrid.operators.cleaning import P5, accept
@@ -107,6 +107,11 @@ def course_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _terms_until(offered: str, years: Column, included: bool) -> Column:
+    """For each of ``years``, how many of the ``offered`` terms lie before it, or before its end if ``included``."""
+    return F.transform(years, lambda year: F.struct(year.alias("year"), F.size(F.filter(offered, lambda x: x["year"] < year + int(included))).alias("n")))
+
+
 def course_bundles(spark: SparkSession, data_dir: str, least_years: int = 5, least_terms: int = 4) -> DataFrame:
     """Sets of courses that were offered in exactly the same terms throughout a span of calendar years.
 
@@ -118,23 +123,33 @@ def course_bundles(spark: SparkSession, data_dir: str, least_years: int = 5, lea
     bundle may hold any number of them; ``from_year``, ``to_year`` and
     ``semester_ids``, the shared terms, identify it.
     """
-    terms = table(spark, data_dir, "terms").select("semester_id", "year")
-    calendar = terms.agg(F.array_sort(F.collect_set("year"))).scalar()
+    terms = table(spark, data_dir, "terms").select("year", "semester_id")
+    calendar = terms.agg(F.array_sort(F.collect_set(F.struct("year", "semester_id")))).scalar()
     offered = accept(schedule(spark, data_dir), P5).select("semester_id", "course_num").distinct().join(terms, "semester_id")
-    # A course holds at most one entry per term of the calendar.
+    # A course holds at most one entry per term. Places in the calendar stand for terms, as every span repeats them.
     histories = offered.groupBy("course_num").agg(F.array_sort(F.collect_set(F.struct("year", "semester_id"))).alias("offered"))
-    years = histories.withColumn("years", calendar).select("*", F.explode("years").alias("from_year"))
-    spans = years.select("*", F.explode(F.filter("years", lambda year: year - F.col("from_year") >= least_years - 1)).alias("to_year"))
-    within = F.filter("offered", lambda x: x["year"].between(F.col("from_year"), F.col("to_year")))["semester_id"]
-    bundle = ("from_year", "to_year", "semester_ids")
-    shared = spans.select("course_num", "from_year", "to_year", within.alias("semester_ids")).where(F.size("semester_ids") >= least_terms)
-    sizes = shared.groupBy(*bundle).agg(F.count(F.lit(1)).alias("courses")).where("courses > 1")
-    members = shared.join(sizes, list(bundle))
+    dated = histories.withColumn("calendar", calendar).select(
+        "course_num",
+        F.transform("offered", lambda x: F.array_position("calendar", x).cast("short")).alias("places"),
+        *(_terms_until("offered", F.array_distinct("calendar.year"), last).alias(name) for name, last in (("starts", False), ("ends", True))),
+    )
+    starts = dated.select("course_num", "places", "ends", F.explode("starts").alias("start"))
+    enough = lambda end: (end["year"] - F.col("start.year") >= least_years - 1) & (end["n"] - F.col("start.n") >= least_terms)
+    spans = starts.select("course_num", "places", "start", F.explode(F.filter("ends", enough)).alias("end"))
+    shared = spans.select(
+        "course_num",
+        F.col("start.year").alias("from_year"),
+        F.col("end.year").alias("to_year"),
+        F.slice("places", F.col("start.n") + 1, F.col("end.n") - F.col("start.n")).alias("places"),
+    )
+    bundle = ["from_year", "to_year", "places"]
+    members = shared.join(shared.groupBy(*bundle).agg(F.count(F.lit(1)).alias("courses")).where("courses > 1"), bundle)
     # A longer span can only lose courses, so an equal number means the same courses.
     earlier = F.lag("courses").over(Window.partitionBy("course_num", "to_year").orderBy("from_year"))
     later = F.lead("courses").over(Window.partitionBy("course_num", "from_year").orderBy("to_year"))
-    grown = members.select("*", F.greatest(earlier, later).alias("kept"))
-    return grown.where(F.coalesce("kept", F.lit(0)) < F.col("courses")).select(*bundle, "courses", "course_num")
+    longest = members.withColumn("kept", F.coalesce(F.greatest(earlier, later), F.lit(0))).where("kept < courses").withColumn("calendar", calendar)
+    semester_ids = F.transform("places", lambda place: F.get("calendar", place - 1)["semester_id"])
+    return longest.select("from_year", "to_year", semester_ids.alias("semester_ids"), "courses", "course_num")
 
 
 def enrollment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
