@@ -127,7 +127,9 @@ def course_bundles(spark: SparkSession, data_dir: str, least_years: int = 5, lea
     calendar = terms.agg(F.array_sort(F.collect_set(F.struct("year", "semester_id")))).scalar()
     offered = accept(schedule(spark, data_dir), P5).select("semester_id", "course_num").distinct().join(terms, "semester_id")
     # A course holds at most one entry per term. Places in the calendar stand for terms, as every span repeats them.
-    histories = offered.groupBy("course_num").agg(F.array_sort(F.collect_set(F.struct("year", "semester_id"))).alias("offered"))
+    # Histories are small but grow two hundredfold below, so a fixed number of tasks keeps them from being merged into one.
+    dealt = offered.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "course_num")
+    histories = dealt.groupBy("course_num").agg(F.array_sort(F.collect_set(F.struct("year", "semester_id"))).alias("offered"))
     dated = histories.withColumn("calendar", calendar).select(
         "course_num",
         F.transform("offered", lambda x: F.array_position("calendar", x).cast("short")).alias("places"),
