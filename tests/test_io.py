@@ -6,6 +6,7 @@ import os
 
 import pytest
 from compare import rows_of_spark
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from classgrid.plans import lines as L
@@ -125,6 +126,16 @@ def test_quarantine_job(spark, sf_small, tmp_dir):
         assert per_profile.get(p, 0) + rejected.get(p, 0) == total
 
 
+def test_quarantine_is_written_without_sorting(spark, tmp_dir, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(name))), write(self, path)))
+    before = spark.conf.get(name)
+    lines = spark.createDataFrame([(1, "1,Fall 2015,Oak 101,MWF,9AM,100,Algebra,31,40")], "line_id long, value string")
+    L.run_quarantine(lines, f"{tmp_dir}/q")
+    assert len(seen) == 1 and min(seen) >= 8  # two outcomes of four profiles
+    assert spark.conf.get(name) == before
+
+
 def test_command_line(spark, tmp_dir):
     from classgrid.__main__ import main
 
