@@ -55,7 +55,12 @@ def meetings(sections: DataFrame, keys: tuple[str, ...] = SECTION_KEYS) -> DataF
 def expand_days(sections: DataFrame, keys: tuple[str, ...] = SECTION_KEYS) -> DataFrame:
     """One row per (section, day) it meets, with ``n`` the times the day occurs.
 
-    ``sections`` is already grouped by the section keys, so this grouping
-    reuses that partitioning and adds no shuffle.
+    ``sections`` has one row per section, so its days are counted within the
+    row and no task has to hold the days of many sections.
     """
-    return meetings(sections, keys).groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("n"))
+    letters = sections.select(*keys, F.explode(F.array(day_letters("days"))).alias("_letters"))
+    times = F.transform(
+        F.array_distinct("_letters"),
+        lambda day: F.struct(day.alias("day"), F.size(F.filter("_letters", lambda x: x == day)).cast("bigint").alias("n")),
+    )
+    return letters.select(*keys, F.inline(times))

@@ -10,6 +10,7 @@ from builders import lines_df
 from classgrid.functions.bands import BAND_LABELS, band_labels
 from classgrid.operators import aggregates as A
 from classgrid.operators import cleaning as C
+from classgrid.operators.transforms import SECTION_KEYS, expand_days
 from classgrid.plans.lines import dept_raw, schedule_raw
 from classgrid.plans.reports import p4_band_lines, p5_band_lines
 from classgrid.sources.lines import parse_schedule_lines, read_dept_schedule, read_schedule
@@ -80,3 +81,10 @@ def test_text_readers(spark, tmp_dir):
         fh.write("20154,Fall 2015,MTH 1,Calc,MTH,Oak 1,MW,9AM,LEC,45\n")
     row = read_dept_schedule(spark, f"{tmp_dir}/d").first()
     assert (row.n_fields, row.department, row.enrolled) == (10, "MTH", "45")
+
+
+def test_days_are_counted_within_each_section(spark):
+    section = spark.createDataFrame([("Fall 2015", "Oak 1", days, "9AM", "Algebra") for days in ("MM", "M-W", "")], list(SECTION_KEYS))
+    expanded = expand_days(section)
+    assert sorted((r.days, r.day, r.n) for r in expanded.collect()) == [("M-W", "M", 1), ("M-W", "T", 1), ("M-W", "W", 1), ("MM", "M", 2)]
+    assert "Aggregate" not in expanded._jdf.queryExecution().executedPlan().toString()
