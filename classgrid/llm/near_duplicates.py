@@ -31,7 +31,7 @@ BINS, BAND_ROWS = 128, 4
 # Bins and band lengths for documents still apart. A pair at the threshold shares 13 and 11 such bands on average.
 FURTHER = ((1024, 8), (4096, 12))
 PROBES = 16
-SIGNED_TOGETHER = 500  # sets per step, which bounds the memory of their signatures
+SIGNED_TOGETHER = 64_000  # signature values per step, which bounds its memory however long signatures are
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
@@ -83,6 +83,13 @@ def band_keys(values: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def signed_bands(sets: list[np.ndarray], n_bins: int = BINS, rows: int = BAND_ROWS) -> Iterator[np.ndarray]:
+    """The band keys of each set, a few sets at a time."""
+    together = SIGNED_TOGETHER // n_bins
+    for at in range(0, len(sets), together):
+        yield from band_keys(signatures(sets[at : at + together], n_bins), rows)
+
+
 def _signed(docs: DataFrame, n_bins: int = BINS, rows: int = BAND_ROWS) -> DataFrame:
     """Size, identity and band keys of each document's shingle set."""
 
@@ -92,12 +99,10 @@ def _signed(docs: DataFrame, n_bins: int = BINS, rows: int = BAND_ROWS) -> DataF
                 sets = shingle_sets(part.column("text"))
                 own = [i for i, x in enumerate(sets) if len(x)]
                 keys, bands = [None] * len(sets), [None] * len(sets)
-                for at in range(0, len(own), SIGNED_TOGETHER):
-                    some = own[at : at + SIGNED_TOGETHER]
-                    for i, row in zip(some, band_keys(signatures([sets[i] for i in some], n_bins), rows), strict=True):
-                        # Sums of two scramblings and the size tell sets apart.
-                        keys[i] = np.array([len(sets[i]), sets[i].sum(), mix(sets[i] ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
-                        bands[i] = row
+                for i, row in zip(own, signed_bands([sets[i] for i in own], n_bins, rows), strict=True):
+                    # Sums of two scramblings and the size tell sets apart.
+                    keys[i] = np.array([len(sets[i]), sets[i].sum(), mix(sets[i] ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
+                    bands[i] = row
                 columns = [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
 

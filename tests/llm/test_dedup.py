@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from helpers import SCHEMA, documents, odd_texts, prose, shingles
 from pyspark.sql import functions as F
 
-from classgrid.llm.near_duplicates import _star_edges, near_duplicate_groups, signatures
+from classgrid.llm.near_duplicates import _star_edges, near_duplicate_groups, signatures, signed_bands
 from classgrid.llm.substring_dedup import remove_repeated_passages
 from corpus_pipeline import cut_repeated_passages, keep_one_of_near_duplicates
 
@@ -119,3 +120,13 @@ def test_signatures_agree_as_much_as_their_sets():
         values = signatures([one, other], 4_096)
         assert abs((values[0] == values[1]).mean() - 0.75) < 0.05
         assert set(values[0].tolist()) <= set(one.tolist())
+
+
+def test_long_signatures_take_no_more_memory():
+    draw = np.random.default_rng(1)
+    sets = [np.unique(draw.integers(0, 1 << 63, 300).astype(np.uint64)) for _ in range(500)]
+    tracemalloc.start()
+    assert sum(1 for _ in signed_bands(sets, 4096, 12)) == 500
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
