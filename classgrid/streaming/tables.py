@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classgrid.sources.maintained import merge_into
+from classgrid.sources.partitioned import ROW_GROUP_BYTES, open_together
 
 
 def replace_rows(table_path: str, updates: DataFrame, keys: tuple[str, ...], partition_col: str | None = None) -> None:
@@ -25,10 +26,12 @@ def replace_rows(table_path: str, updates: DataFrame, keys: tuple[str, ...], par
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write one micro-batch into its own ``batch_id`` partition; a replay overwrites it."""
-    (
+    writer = (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("parquet.block.size", ROW_GROUP_BYTES)
         .partitionBy(*partition_cols, "batch_id")
-        .parquet(path)
     )
+    with open_together(df.sparkSession):
+        writer.parquet(path)

@@ -15,6 +15,7 @@ from classgrid.plans.report_text import REPORTS, run_reports
 from classgrid.sources.lines import read_text_lines
 from classgrid.sources.reports import LAYOUTS, parse_report_lines, read_report, report_lines, write_report
 from classgrid.sources.tables import table
+from classgrid.streaming.tables import write_batch
 from test_fixtures import DEPT_SMALL, SCHEDULE_SMALL
 
 
@@ -132,7 +133,8 @@ def test_quarantine_is_written_without_sorting(spark, tmp_dir, monkeypatch):
     before = spark.conf.get(name)
     lines = spark.createDataFrame([(1, "1,Fall 2015,Oak 101,MWF,9AM,100,Algebra,31,40")], "line_id long, value string")
     L.run_quarantine(lines, f"{tmp_dir}/q")
-    assert len(seen) == 1 and min(seen) >= 8  # two outcomes of four profiles
+    write_batch(L.line_outcomes(lines), f"{tmp_dir}/s", 0, ("outcome", "profile"))
+    assert len(seen) == 2 and min(seen) >= 8  # two outcomes of four profiles
     assert spark.conf.get(name) == before
 
 
