@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from classgrid.sources.maintained import Update, read_maintained
+from classgrid.sources.maintained import Update, read_maintained, replace_by
 from classgrid.streaming.jobs import line_stream, start
 
 SILENT_DAYS = 30
@@ -60,11 +60,8 @@ def start_delivery_sessions(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        def replaced(current: DataFrame, new: DataFrame) -> DataFrame:
-            return current.join(new.select(*FILE), list(FILE), "left_anti").unionByName(new)
-
         update = Update(batch.sparkSession, table_path)
-        _, arrivals = update.merge(batch, replaced, "semester_id", table="files")
+        _, arrivals = update.merge(batch, replace_by(*FILE), "semester_id", table="files")
         update.merge(deliveries(arrivals), lambda _, new: new, "semester_id", table="deliveries")
         update.commit()
 

@@ -11,17 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classgrid.sources.maintained import merge_into
+from classgrid.sources.maintained import merge_into, replace_by
 from classgrid.sources.partitioned import ROW_GROUP_BYTES, open_together
 
 
 def replace_rows(table_path: str, updates: DataFrame, keys: tuple[str, ...], partition_col: str | None = None) -> None:
     """Make ``updates`` the current rows of their keys in the table at ``table_path``; rows of other keys stay."""
-
-    def replaced(current: DataFrame, new: DataFrame) -> DataFrame:
-        return current.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
-
-    merge_into(updates, table_path, replaced, partition_col)
+    merge_into(updates, table_path, replace_by(*keys), partition_col)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:

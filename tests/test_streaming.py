@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from compare import rows_of_spark
 from pyspark.sql import functions as F
@@ -100,3 +101,14 @@ def test_incremental_report_equals_batch_report(spark, tmp_dir):
     assert rows_of_spark(got) == rows_of_spark(want)
     stored = [r.value for r in spark.read.text(report).collect()]
     assert len(stored) == want.count()
+
+
+def test_a_batch_goes_through_its_state_once(spark, tmp_dir):
+    deliver(deliveries(spark), f"{tmp_dir}/in", ["registrar/1/a.csv"])
+    query = jobs.start_room_day_usage(spark, f"{tmp_dir}/in", f"{tmp_dir}/usage", f"{tmp_dir}/ckpt")
+    query.awaitTermination()
+    stored = jobs.read_table(spark, f"{tmp_dir}/usage", "semester string, day string, location string, meetings bigint").count()
+    states = {x["operatorName"]: x for x in (json.loads(y.json) for y in query.recentProgress[0].stateOperators)}
+    assert states["stateStoreSave"]["numRowsUpdated"] == stored > 0
+    # Every distinct section is in the state, so it may not have to fit in memory.
+    assert any("rocksdb" in name for name in states["dedupe"]["customMetrics"])
