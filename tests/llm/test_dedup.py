@@ -6,12 +6,14 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import SCHEMA, documents, odd_texts, prose, shingles
 from pyspark.sql import functions as F
 
-from classgrid.llm.near_duplicates import _star_edges, near_duplicate_groups, signatures, signed_bands
+from classgrid.llm.near_duplicates import _star_edges, near_duplicate_groups, shingle_sets, signatures, signed_bands
 from classgrid.llm.substring_dedup import remove_repeated_passages
+from classgrid.llm.words import slices
 from corpus_pipeline import cut_repeated_passages, keep_one_of_near_duplicates
 
 
@@ -130,3 +132,16 @@ def test_long_signatures_take_no_more_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 20_000_000
+
+
+def test_texts_of_a_large_batch_are_taken_in_little_memory():
+    text = " ".join(f"w{i}" for i in range(1000))
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 800})
+    tracemalloc.start()
+    try:
+        found = sum(len(shingle_sets(part.column("text"))) for part in slices(batch))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 800
+    assert most < 30_000_000
