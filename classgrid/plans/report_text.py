@@ -28,7 +28,7 @@ from classgrid.plans.reports import (
     hall_utilization_from_rooms,
     seasonal_usage_from_sections,
 )
-from classgrid.session import checkpoint_root, path_exists, work_path
+from classgrid.session import bounded_tasks, checkpoint_root, path_exists, work_path
 from classgrid.sources.lines import parse_schedule_lines, read_text_lines
 from classgrid.sources.reports import read_report, report_lines, write_report
 
@@ -121,7 +121,8 @@ def schedule_reports(stage: DataFrame) -> dict[str, DataFrame]:
 def all_reports(spark: SparkSession, schedule_lines: DataFrame, dept_lines: DataFrame) -> dict[str, DataFrame]:
     """The five reports; the schedule lines are read once, through a checkpointed first stage."""
     checkpoint_root(spark)
-    stage = first_stage(schedule_lines).checkpoint(eager=True)
+    with bounded_tasks(schedule_lines):
+        stage = first_stage(schedule_lines).checkpoint(eager=True)
     out = schedule_reports(stage)
     out["department_size_report"] = build_department_size(dept_lines)
     return out

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects: adaptive execution re-plans joins
 # and coalesces shuffle partitions at run time, and splits skewed partitions.
@@ -67,6 +69,26 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def bounded_tasks(rows: DataFrame, read_bytes: str = "16m") -> Iterator[None]:
+    """Jobs inside read files in parts of ``read_bytes`` and shuffle to as many partitions at least as ``rows`` then has.
+
+    A task that groups rows holds its groups in memory. With these settings
+    their number stays the same when the input grows: there are more tasks
+    instead. The session's own settings return afterwards.
+    """
+    conf = rows.sparkSession.conf
+    parts, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    own = {key: conf.get(key) for key in (parts, shuffled)}
+    try:
+        conf.set(parts, read_bytes)
+        conf.set(shuffled, str(max(int(own[shuffled]), rows.rdd.getNumPartitions())))
+        yield
+    finally:
+        for key, value in own.items():
+            conf.set(key, value)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm

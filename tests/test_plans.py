@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from classgrid.plans import audits, courses, inventory, lines, reports, usage
+from classgrid.plans import audits, courses, inventory, lines, report_text, reports, usage
+from classgrid.session import bounded_tasks
 from test_reference_sql import CASES
 
 WRITING = {
@@ -80,3 +81,22 @@ def test_lines_never_shuffle_into_a_join(spark, sf_small):
             assert "HashAggregate" in plan[plan.find("SortMergeJoin"):]
         else:
             assert "BroadcastHashJoin" in plan
+
+
+def test_first_stage_of_the_reports_gets_more_tasks_with_more_input(spark, tmp_dir, monkeypatch):
+    path, key = f"{tmp_dir}/lines", "spark.sql.shuffle.partitions"
+    spark.range(200_000).selectExpr("sha2(cast(id as string), 256) as value").repartition(12).write.parquet(path)
+    raw, own, seen = spark.read.parquet(path), spark.conf.get(key), []
+    with bounded_tasks(raw, "100k"):
+        seen.append(int(spark.conf.get(key)))
+    assert seen[0] >= 12 > int(own)
+    assert spark.conf.get(key) == own
+
+    def stage(rows):
+        seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return rows
+
+    monkeypatch.setattr(report_text, "first_stage", stage)
+    monkeypatch.setattr(report_text, "schedule_reports", lambda rows: {})
+    report_text.all_reports(spark, raw, raw)
+    assert seen[1] == "16m" != spark.conf.get("spark.sql.files.maxPartitionBytes")
