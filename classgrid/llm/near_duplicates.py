@@ -152,14 +152,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     # First every member with its bucket's centre, then whoever that has left apart.
     _confirmed(members.where("a <> b").select("a", "b").distinct(), texts).write.parquet(f"{folder}/links/round=0")
-    groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
+    groups = connected_components(spark.read.parquet(f"{folder}/links/round=0"), "a", "b")
     for i, (n_bins, rows) in enumerate(FURTHER, 1):
         apart = _divided(_placed(members, groups)).select(F.col("a").alias("doc_id")).distinct()
         bands = _signed(texts.join(apart, "doc_id"), n_bins, rows)
         bands.select(F.col("doc_id").alias("a"), "n_shingles", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/further/round={i}")
         members = spark.read.parquet(f"{folder}/further/round={i}")
         _confirmed(_star_edges(_placed(members, groups)), texts).write.parquet(f"{folder}/links/round={i}")
-        groups = connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
+        # The groups found so far stand for the earlier links, so only new links cause any work.
+        found = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(found.unionByName(spark.read.parquet(f"{folder}/links/round={i}")), "a", "b")
     return _labelled(signed, classes, groups)
 
 

@@ -1,11 +1,12 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Two steps alternate until the edges stop changing. The large-star step hangs
+Two steps alternate until every node hangs directly on the smallest node of
+its component, which one grouped count over the nodes tells; edges that are in
+this form from the start need no step at all. The large-star step hangs
 every node's larger neighbours on the smallest node it knows; the small-star
 step does the same for its smaller neighbours and itself. Both keep the
-components as they are, and in the end every node hangs directly on the
-smallest node of its component. Few rounds are needed even for long chains,
-in whatever order the names run along them.
+components as they are. Few rounds are needed even for long chains, in
+whatever order the names run along them.
 
 Each step is a grouped minimum and one join. The nodes that many others hang
 on are spread over ``SPREAD`` join keys, so a component that holds much of the
@@ -36,8 +37,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours are hung on the smallest of these."""
     lower = edges.groupBy("a").agg(F.min("b").alias("least"))
-    others = edges.join(lower, "a").where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return lower.select("a", F.col("least").alias("b")).unionByName(others).distinct()
+    known = edges.join(lower, "a")
+    # A node's edge to its smallest neighbour stays; any other hands over the neighbour.
+    return known.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node either hangs on a single smaller node or has others hanging on it, but not both."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hung")), F.struct(F.col("b").alias("node"), F.lit(0).alias("hung")))
+    nodes = edges.select(F.explode(ends).alias("end")).groupBy("end.node").agg(F.sum("end.hung").alias("times"), F.min("end.hung").alias("least"))
+    return nodes.agg(F.count_if((F.col("times") > 1) | (F.col("times") > F.col("least")))).first()[0] == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -48,12 +57,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     checkpoint_root(edges.sparkSession)
     links = edges.where(F.col(src) != F.col(dst)).select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
-    links, before = links.distinct().checkpoint(), None
-    while True:
-        # The edges are a set, so their number and the sum of their hashes tell whether it changed.
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before, links = state, _small_star(_large_star(links)).checkpoint()
+    links = links.distinct().checkpoint()
+    while not _settled(links):
+        links = _small_star(_large_star(links)).checkpoint()
     smallest = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(smallest)

@@ -55,3 +55,16 @@ def test_falling_chain_needs_few_rounds(spark, monkeypatch):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert set(got.values()) == {"n000"} and len(got) == 301
     assert len(steps) <= 12
+
+
+def test_groups_already_found_need_no_round(spark, monkeypatch):
+    from classgrid.operators import graph
+
+    steps = []
+    monkeypatch.setattr(graph, "_large_star", lambda edges, step=graph._large_star: steps.append(1) or step(edges))
+    stars = [("a", "b"), ("c", "a"), ("d", "e")]
+    for edges, rounds in ((stars, 0), ([*stars, ("e", "c")], 1)):
+        steps.clear()
+        got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+        assert got == brute_force(edges)
+        assert len(steps) == rounds
